@@ -136,3 +136,145 @@ def collection_counts(spark: SparkSession, root: str, k: int = TOP_K,
     return names.join(qualifying, on="collection", how="left").select(
         "collection",
         F.least(F.coalesce(F.col("n"), F.lit(0)), F.lit(k)).cast("bigint").alias("issues"))
+
+
+# Reference SQL (DuckDB dialect) for the JSON queries; used by the tests.
+
+JSON_DOCUMENTS_SQL = """
+lines AS (SELECT DISTINCT collection, line FROM issue_json),
+objects AS (
+  SELECT collection, line, line::JSON AS j FROM lines
+  WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+),
+docs AS (
+  SELECT collection, line, j, json_extract_string(j, '$._id."$oid"') AS doc_id,
+         json_extract_string(j, '$.key') AS key,
+         json_type(json_extract(j, '$.fields.issuelinks')) AS links_type
+  FROM objects
+)"""
+
+
+def _json_text_sql(path: str, default: str) -> str:
+    value = f"json_extract(j, '{path}')"
+    return (f"CASE WHEN {value} IS NULL THEN '{default}' "
+            f"WHEN json_type({value}) = 'NULL' THEN NULL ELSE json_extract_string(j, '{path}') END")
+
+
+FIELD_OR_DEFAULT_SQL = f"""
+WITH {JSON_DOCUMENTS_SQL}
+SELECT collection, doc_id, {_json_text_sql('$.key', '')} AS key,
+       {_json_text_sql('$.fields.summary', '')} AS summary
+FROM docs
+"""
+
+NESTED_OR_DEFAULT_SQL = f"""
+WITH {JSON_DOCUMENTS_SQL}
+SELECT collection, doc_id,
+  {_json_text_sql('$.fields.issuetype.name', '')} AS type,
+  {_json_text_sql('$.fields.status.name', '')} AS status,
+  {_json_text_sql('$.fields.priority.name', '')} AS priority,
+  {_json_text_sql('$.fields.project.key', '')} AS project,
+  {_json_text_sql('$.fields.project.name', '')} AS project_name,
+  {_json_text_sql('$.fields.assignee.displayName', 'unassigned')} AS assignee,
+  {_json_text_sql('$.fields.reporter.displayName', 'unknown')} AS reporter
+FROM docs
+"""
+
+STORY_POINTS_FALLBACK_SQL = f"""
+WITH {JSON_DOCUMENTS_SQL},
+chosen AS (
+  SELECT collection, doc_id,
+         CASE WHEN json_extract(j, '$.fields.story_points') IS NOT NULL
+              THEN json_extract(j, '$.fields.story_points')
+              ELSE json_extract(j, '$.fields.customfield_10016') END AS v
+  FROM docs
+)
+SELECT collection, doc_id,
+       CASE WHEN json_type(v) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN v::DOUBLE ELSE 0.0 END AS story_points
+FROM chosen
+"""
+
+QUARANTINE_BAD_DOCUMENTS_SQL = """
+WITH lines AS (SELECT DISTINCT collection, line FROM issue_json),
+checked AS (
+  SELECT collection, line,
+         CASE WHEN NOT json_valid(line) OR json_type(line::JSON) <> 'OBJECT' THEN 'unparsable'
+              WHEN json_type(json_extract(line::JSON, '$.fields.issuelinks')) NOT IN ('ARRAY', 'NULL')
+              THEN 'links_not_array' END AS reason
+  FROM lines
+)
+SELECT collection, line, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+FILTER_HAS_LINKS_SQL = f"""
+WITH {JSON_DOCUMENTS_SQL}
+SELECT collection, doc_id, key,
+       CASE links_type WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'other' END AS links_kind
+FROM docs
+WHERE links_type IS NOT NULL
+  AND NOT (links_type = 'ARRAY' AND json_array_length(json_extract(j, '$.fields.issuelinks')) = 0)
+"""
+
+_JSON_SELECTED_SQL = f"""
+WITH {JSON_DOCUMENTS_SQL},
+counted AS (
+  SELECT *, json_array_length(json_extract(j, '$.fields.issuelinks'))::BIGINT AS link_count
+  FROM docs WHERE links_type = 'ARRAY'
+),
+selected AS (
+  SELECT * FROM counted WHERE link_count >= 3
+  ORDER BY link_count DESC, collection, coalesce(key, ''), doc_id NULLS FIRST, line
+  LIMIT 1000
+)"""
+
+JSON_LINK_ROWS_SQL = f"""
+{_JSON_SELECTED_SQL},
+elements AS (
+  SELECT {_json_text_sql('$.key', '')} AS from_key, unnest(json_extract(j, '$.fields.issuelinks[*]')) AS el
+  FROM selected
+),
+sides AS (
+  SELECT from_key, el, 'outward' AS direction, json_extract(el, '$.outwardIssue') AS target,
+         json_extract(el, '$.type.outward') AS type_value FROM elements
+  UNION ALL
+  SELECT from_key, el, 'inward', json_extract(el, '$.inwardIssue'), json_extract(el, '$.type.inward')
+  FROM elements
+)
+SELECT DISTINCT from_key,
+  CASE WHEN json_extract(target, '$.key') IS NULL THEN ''
+       WHEN json_type(json_extract(target, '$.key')) = 'NULL' THEN NULL
+       ELSE json_extract_string(target, '$.key') END AS to_key,
+  CASE WHEN type_value IS NULL THEN 'relates to'
+       WHEN json_type(type_value) = 'NULL' THEN NULL
+       ELSE json_extract_string(type_value, '$') END AS link_type,
+  direction
+FROM sides
+WHERE json_type(el) <> 'NULL' AND target IS NOT NULL AND json_type(target) <> 'NULL'
+"""
+
+COLLECTION_COUNTS_SQL = f"""
+WITH {JSON_DOCUMENTS_SQL},
+typed AS (
+  SELECT collection, count(DISTINCT doc_id) AS n FROM issue_docs
+  WHERE coalesce(len(fields.issuelinks), 0) >= 3 GROUP BY collection
+),
+raw AS (
+  SELECT collection, count(*) AS n FROM docs
+  WHERE links_type = 'ARRAY' AND json_array_length(json_extract(j, '$.fields.issuelinks')) >= 3
+  GROUP BY collection
+),
+names AS (
+  SELECT collection FROM collection_catalog UNION SELECT collection FROM issue_docs
+  UNION SELECT collection FROM issue_json
+),
+counts AS (SELECT collection, sum(n) AS n FROM (SELECT * FROM typed UNION ALL SELECT * FROM raw) GROUP BY collection)
+SELECT names.collection, least(coalesce(n, 0), 1000)::BIGINT AS issues
+FROM names LEFT JOIN counts USING (collection)
+"""
+
+DISCOVER_COLLECTIONS_SQL = """
+WITH holding AS (SELECT collection FROM issue_docs UNION SELECT collection FROM issue_json),
+names AS (SELECT collection FROM collection_catalog UNION SELECT collection FROM holding)
+SELECT n.collection, c.kind, c.collection IS NOT NULL AS listed, h.collection IS NOT NULL AS has_documents
+FROM names n LEFT JOIN collection_catalog c USING (collection) LEFT JOIN holding h USING (collection)
+"""
