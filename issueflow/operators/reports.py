@@ -38,11 +38,12 @@ def row_counts(tables: dict[str, DataFrame], name_col: str = "table_name",
     return reduce(DataFrame.unionByName, parts)
 
 
-def shapes(tables: dict[str, DataFrame]) -> DataFrame:
+def shapes(tables: dict[str, DataFrame], name_col: str = "name") -> DataFrame:
     """Rows and columns of each named DataFrame: (name, rows, columns)."""
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("name"), F.col("rows"), F.lit(len(df.columns)).cast("int").alias("columns"))
+            F.lit(name).alias(name_col), F.col("rows"),
+            F.lit(len(df.columns)).cast("bigint").alias("columns"))
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, parts)
