@@ -15,6 +15,7 @@ from issueflow.operators import flatten as fl
 from issueflow.operators import links as lk
 from issueflow.operators import profile as pf
 from issueflow.operators import selection as sel
+from issueflow.operators.similarity import similar_pairs
 from issueflow.plans import extract_queries as ex
 from issueflow.sources.tables import issue_docs
 
@@ -150,6 +151,12 @@ def approx_top_targets(spark: SparkSession, root: str) -> DataFrame:
     return counts.orderBy(F.col("estimate").desc(), F.col("to_key")).limit(TOP_TARGETS)
 
 
+def similar_summary_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of documents whose summaries share nearly all words (MinHash candidates, exact check)."""
+    flat = ex.flatten_issues(spark, root).select("doc_id", "key", "summary")
+    return similar_pairs(flat)
+
+
 # Reference SQL (DuckDB dialect) for the exact queries above; used by the tests.
 
 _EDGES_SQL = f"""WITH {ex.DOCUMENTS_SQL},
@@ -270,3 +277,6 @@ SELECT collection, link_count FROM counted"""
 
 TARGET_COUNTS_SQL = f"""{_EDGES_SQL}
 SELECT to_key, count(*)::BIGINT AS n FROM edges WHERE to_key <> '' GROUP BY to_key"""
+
+SUMMARIES_SQL = f"""{_EDGES_SQL}
+SELECT doc_id, key, summary FROM flat"""

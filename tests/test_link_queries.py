@@ -78,3 +78,34 @@ def test_top_targets(spark, data_root, scale):
     for key, n in exact.items():
         if n > cut + 0.002 * total:
             assert key in got
+
+
+def _word_set(text):
+    return frozenset(text.lower().split())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_similar_summary_pairs_against_all_pairs(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    docs = [(d, k, _word_set(s)) for d, k, s in duck(root).execute(lq.SUMMARIES_SQL).fetchall()]
+    docs = [x for x in docs if len(x[2]) >= 3]
+    # Brute force over all pairs, indexed by word to skip pairs with nothing in common.
+    by_word = {}
+    for i, (_, _, words) in enumerate(docs):
+        for w in words:
+            by_word.setdefault(w, []).append(i)
+    exact = {}
+    for i, (d, _, words) in enumerate(docs):
+        others = {j for w in words for j in by_word[w] if j > i}
+        for j in others:
+            e = docs[j]
+            sim = len(words & e[2]) / len(words | e[2])
+            exact[tuple(sorted((d, e[0])))] = sim
+    got = {(r["doc_a"], r["doc_b"]): r["similarity"] for r in lq.similar_summary_pairs(spark, root).collect()}
+    for pair, sim in got.items():
+        assert pair[0] < pair[1]
+        assert sim >= 0.7
+        assert abs(sim - exact[pair]) < 1e-12
+    strong = [p for p, s in exact.items() if s >= 0.8]
+    found = sum(1 for p in strong if p in got)
+    assert found >= 0.95 * len(strong)
