@@ -15,6 +15,8 @@ per-vertex side is never broadcast because it grows with the graph.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,35 +68,137 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     """All (src, dst) pairs joined by a directed path of one or more edges.
 
     Semi-naive evaluation: each round extends only the pairs found in the
-    previous round by one edge, and keeps those not known yet. The number of
-    rounds is the longest shortest path. The result can hold up to the square
-    of the number of vertices of a strongly connected group, which is the size
-    of the exact answer.
+    previous round by one edge and keeps those not known yet. Each round's new
+    pairs are checkpointed once; the closure is the union of those rounds, so
+    nothing is written twice. Meant for acyclic graphs (see
+    ``condensed_reach``), where the result stays proportional to the number of
+    ancestor-descendant pairs.
     """
     base = _cut(edges.select("src", "dst").distinct())
     step_edges = base.select(F.col("src").alias("dst"), F.col("dst").alias("next"))
-    reach = base
+    rounds = [base]
     delta = base
     for _ in range(MAX_ROUNDS):
+        known = reduce(DataFrame.unionByName, rounds)
         step = delta.join(step_edges, on="dst").select(
             "src", F.col("next").alias("dst")).distinct()
-        delta = _cut(step.join(reach, on=["src", "dst"], how="left_anti"))
+        delta = _cut(step.join(known, on=["src", "dst"], how="left_anti"))
         if delta.limit(1).count() == 0:
             break
-        reach = _cut(reach.unionByName(delta))
-    return reach
+        rounds.append(delta)
+    return reduce(DataFrame.unionByName, rounds)
+
 
+def _trim(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Remove, round after round, vertices without an incoming or an outgoing edge.
+
+    Such vertices lie on no cycle. What remains is the part of the graph where
+    every vertex has both, with the edges among it.
+    """
+    v, e = vertices, edges
+    size = v.count()
+    for _ in range(MAX_ROUNDS):
+        has_in = e.select(F.col("dst").alias("key"))
+        has_out = e.select(F.col("src").alias("key"))
+        kept = _cut(v.join(has_in, on="key", how="left_semi").join(has_out, on="key", how="left_semi"))
+        kept_size = kept.count()
+        e = _cut(e.join(kept.select(F.col("key").alias("src")), on="src", how="left_semi")
+                 .join(kept.select(F.col("key").alias("dst")), on="dst", how="left_semi"))
+        v = kept
+        if kept_size == size:
+            break
+        size = kept_size
+    return v, e
 
-def strongly_connected_groups(reach: DataFrame) -> DataFrame:
-    """(key, group_key, size) for keys on a cycle, from a transitive closure.
 
-    Two keys are in one group when each reaches the other; the group key is
-    the smallest member.
+def _min_colour(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(key, colour): the smallest key among the vertex and all vertices that reach it."""
+    colour = _cut(vertices.select("key", F.col("key").alias("colour")))
+    for _ in range(MAX_ROUNDS):
+        pushed = edges.join(colour.withColumnRenamed("key", "src"), on="src").select(
+            F.col("dst").alias("key"), "colour")
+        updated = _cut(colour.unionByName(pushed).groupBy("key").agg(F.min("colour").alias("colour")))
+        before = colour.select("key", F.col("colour").alias("before"))
+        changed = updated.join(before, on="key").where(F.col("colour") != F.col("before")).limit(1).count()
+        colour = updated
+        if changed == 0:
+            break
+    return colour
+
+
+def strongly_connected(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(key, group, size): the strongly connected group of every vertex, named by its smallest key.
+
+    Acyclic parts are trimmed first (each such vertex is a group of its own).
+    Then, in phases: every vertex takes the smallest key that reaches it (its
+    colour); a vertex whose colour is its own key is the smallest member of
+    its group, and the group is the vertices of that colour that reach it
+    back. Found groups are removed and the rest is processed again.
+    """
+    vertices = vertices.select("key").distinct()
+    edges = edges.select("src", "dst").distinct()
+    found = []
+    rest_v, rest_e = vertices, edges
+    for _ in range(MAX_ROUNDS):
+        rest_v, rest_e = _trim(rest_v, rest_e)
+        if rest_v.limit(1).count() == 0:
+            break
+        colour = _min_colour(rest_v, rest_e)
+        members = _cut(colour.where(F.col("key") == F.col("colour")).select(
+            "key", F.col("colour").alias("group")))
+        coloured_edges = _cut(rest_e.join(colour.select(F.col("key").alias("src"), F.col("colour").alias("c_src")), on="src")
+                              .join(colour.select(F.col("key").alias("dst"), F.col("colour").alias("c_dst")), on="dst")
+                              .where(F.col("c_src") == F.col("c_dst")).select("src", "dst"))
+        size = members.count()
+        for _ in range(MAX_ROUNDS):
+            back = coloured_edges.join(members.select(F.col("key").alias("dst"), "group"), on="dst").select(
+                F.col("src").alias("key"), "group")
+            grown = _cut(members.unionByName(back).distinct())
+            grown_size = grown.count()
+            members = grown
+            if grown_size == size:
+                break
+            size = grown_size
+        found.append(members)
+        rest_v = _cut(rest_v.join(members, on="key", how="left_anti"))
+        rest_e = rest_e.join(members.select(F.col("key").alias("src")), on="src", how="left_anti").join(
+            members.select(F.col("key").alias("dst")), on="dst", how="left_anti")
+    grouped = reduce(DataFrame.unionByName, found) if found else vertices.select(
+        "key", F.col("key").alias("group")).limit(0)
+    groups = vertices.join(grouped, on="key", how="left").select(
+        "key", F.coalesce(F.col("group"), F.col("key")).alias("group"))
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    return groups.join(sizes, on="group").select("key", "group", "size")
+
+
+def on_cycles(groups: DataFrame, edges: DataFrame) -> DataFrame:
+    """(key, group_key, size) for vertices that reach themselves: groups of two or
+    more, and single vertices with an edge to themselves."""
+    loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("key")).distinct()
+    single_loops = groups.where(F.col("size") == 1).join(loops, on="key", how="left_semi")
+    cyclic = groups.where(F.col("size") >= 2).unionByName(single_loops)
+    return cyclic.select("key", F.col("group").alias("group_key"), "size")
+
+
+def ancestor_counts(groups: DataFrame, edges: DataFrame) -> DataFrame:
+    """(key, ancestors): how many other vertices reach each vertex by a path.
+
+    The graph is condensed to its strongly connected groups, which is acyclic;
+    its closure pairs groups instead of vertices. A vertex is reached by every
+    other member of its own group and by every member of the groups that reach
+    its group.
     """
-    back = reach.select(F.col("src").alias("dst"), F.col("dst").alias("src"))
-    mutual = reach.join(back, on=["src", "dst"])
-    return mutual.groupBy(F.col("src").alias("key")).agg(
-        F.min("dst").alias("group_key"), F.count(F.lit(1)).alias("size"))
+    group_of = groups.select("key", "group")
+    condensed = (edges.join(group_of.select(F.col("key").alias("src"), F.col("group").alias("g_src")), on="src")
+                 .join(group_of.select(F.col("key").alias("dst"), F.col("group").alias("g_dst")), on="dst")
+                 .where(F.col("g_src") != F.col("g_dst"))
+                 .select(F.col("g_src").alias("src"), F.col("g_dst").alias("dst")).distinct())
+    reach = transitive_closure(condensed)
+    sizes = groups.select(F.col("group").alias("src"), F.col("size").alias("src_size")).distinct()
+    upstream = reach.join(sizes, on="src").groupBy(F.col("dst").alias("group")).agg(
+        F.sum("src_size").alias("upstream"))
+    return groups.join(upstream, on="group", how="left").select(
+        "key", (F.coalesce(F.col("upstream"), F.lit(0)) + F.col("size") - 1).cast("bigint").alias("ancestors"))
 
 
 def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,

@@ -36,21 +36,26 @@ def duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
         "key", F.col("component").alias("cluster"), "size")
 
 
+def _blocking_groups(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    blocks = lk.blocks_edges(_edges(spark, root))
+    vertices = blocks.select(F.col("src").alias("key")).unionByName(
+        blocks.select(F.col("dst").alias("key"))).distinct()
+    return blocks, gr.strongly_connected(vertices, blocks)
+
+
 def transitive_blockers(spark: SparkSession, root: str) -> DataFrame:
     """Per blocked key: direct blockers and all keys that block it through chains."""
-    blocks = lk.blocks_edges(_edges(spark, root))
-    reach = gr.transitive_closure(blocks)
+    blocks, groups = _blocking_groups(spark, root)
     direct = blocks.groupBy(F.col("dst").alias("key")).agg(F.countDistinct("src").alias("direct"))
-    indirect = reach.where(F.col("src") != F.col("dst")).groupBy(F.col("dst").alias("key")).agg(
-        F.count(F.lit(1)).alias("blockers"))
-    return direct.join(indirect, on="key", how="left").select(
-        "key", "direct", F.coalesce(F.col("blockers"), F.lit(0)).cast("bigint").alias("blockers"))
+    ancestors = gr.ancestor_counts(groups, blocks)
+    return direct.join(ancestors, on="key").select(
+        "key", "direct", F.col("ancestors").alias("blockers"))
 
 
 def blocking_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Keys on cycles of blocking links, with the smallest key and size of their group."""
-    reach = gr.transitive_closure(lk.blocks_edges(_edges(spark, root)))
-    return gr.strongly_connected_groups(reach)
+    blocks, groups = _blocking_groups(spark, root)
+    return gr.on_cycles(groups, blocks)
 
 
 def issue_link_rank(spark: SparkSession, root: str) -> DataFrame:
