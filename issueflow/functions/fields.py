@@ -49,9 +49,12 @@ def key_or_empty(col: str = "key") -> Column:
 def link_count(path: str = LINKS_PATH) -> Column:
     """Number of elements of the link array, 0 when the array or a parent is NULL.
 
-    Repeated and NULL elements are counted: this is the array length.
+    Repeated and NULL elements are counted: this is the array length. It is
+    taken from the array of one small leaf (the link ids), which has the same
+    length, so a Parquet scan reads that single nested column instead of every
+    field of every link.
     """
-    return F.coalesce(F.array_size(F.col(path)), F.lit(0)).cast("bigint")
+    return F.coalesce(F.array_size(F.col(f"{path}.id")), F.lit(0)).cast("bigint")
 
 
 def story_points(primary: str = "fields.story_points",

@@ -71,7 +71,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     previous round by one edge and keeps those not known yet. Each round's new
     pairs are checkpointed once; the closure is the union of those rounds, so
     nothing is written twice. Meant for acyclic graphs (see
-    ``condensed_reach``), where the result stays proportional to the number of
+    ``ancestor_counts``), where the result stays proportional to the number of
     ancestor-descendant pairs.
     """
     base = _cut(edges.select("src", "dst").distinct())
