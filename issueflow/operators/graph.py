@@ -180,6 +180,15 @@ def on_cycles(groups: DataFrame, edges: DataFrame) -> DataFrame:
     return cyclic.select("key", F.col("group").alias("group_key"), "size")
 
 
+def condensed_edges(groups: DataFrame, edges: DataFrame) -> DataFrame:
+    """(src, dst) edges between distinct strongly connected groups; acyclic."""
+    group_of = groups.select("key", "group")
+    return (edges.join(group_of.select(F.col("key").alias("src"), F.col("group").alias("g_src")), on="src")
+            .join(group_of.select(F.col("key").alias("dst"), F.col("group").alias("g_dst")), on="dst")
+            .where(F.col("g_src") != F.col("g_dst"))
+            .select(F.col("g_src").alias("src"), F.col("g_dst").alias("dst")).distinct())
+
+
 def ancestor_counts(groups: DataFrame, edges: DataFrame) -> DataFrame:
     """(key, ancestors): how many other vertices reach each vertex by a path.
 
@@ -188,12 +197,7 @@ def ancestor_counts(groups: DataFrame, edges: DataFrame) -> DataFrame:
     other member of its own group and by every member of the groups that reach
     its group.
     """
-    group_of = groups.select("key", "group")
-    condensed = (edges.join(group_of.select(F.col("key").alias("src"), F.col("group").alias("g_src")), on="src")
-                 .join(group_of.select(F.col("key").alias("dst"), F.col("group").alias("g_dst")), on="dst")
-                 .where(F.col("g_src") != F.col("g_dst"))
-                 .select(F.col("g_src").alias("src"), F.col("g_dst").alias("dst")).distinct())
-    reach = transitive_closure(condensed)
+    reach = transitive_closure(condensed_edges(groups, edges))
     sizes = groups.select(F.col("group").alias("src"), F.col("size").alias("src_size")).distinct()
     upstream = reach.join(sizes, on="src").groupBy(F.col("dst").alias("group")).agg(
         F.sum("src_size").alias("upstream"))
@@ -201,6 +205,32 @@ def ancestor_counts(groups: DataFrame, edges: DataFrame) -> DataFrame:
         "key", (F.coalesce(F.col("upstream"), F.lit(0)) + F.col("size") - 1).cast("bigint").alias("ancestors"))
 
 
+def chain_depths(groups: DataFrame, edges: DataFrame) -> DataFrame:
+    """(key, group, depth): the most edges on any path of the condensed graph
+    that ends at the vertex's group.
+
+    Each strongly connected group counts as one step, so the longest chain is
+    well defined even where the graph has cycles. Rounds relax depths along
+    the condensed edges, starting only from the groups whose depth grew in the
+    previous round; the number of rounds is the length of the longest chain.
+    """
+    condensed = _cut(condensed_edges(groups, edges))
+    depth = _cut(groups.select("group").distinct().withColumn("depth", F.lit(0)))
+    delta = depth
+    for _ in range(MAX_ROUNDS):
+        offered = (delta.join(condensed, delta["group"] == condensed["src"])
+                   .groupBy(F.col("dst").alias("group"))
+                   .agg((F.max("depth") + 1).alias("offered")))
+        grown = offered.join(depth, on="group").where(F.col("offered") > F.col("depth")).select(
+            "group", F.col("offered").alias("depth"))
+        delta = _cut(grown)
+        if delta.limit(1).count() == 0:
+            break
+        depth = _cut(depth.join(delta.withColumnRenamed("depth", "grown"), on="group", how="left").select(
+            "group", F.coalesce(F.col("grown"), F.col("depth")).alias("depth")))
+    return groups.join(depth, on="group").select("key", "group", "depth")
+
+
 def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
               tolerance: float = 1e-12, max_rounds: int = 1000) -> DataFrame:
     """(key, rank): PageRank with uniform teleport and dangling mass spread evenly.

@@ -58,6 +58,21 @@ def blocking_cycles(spark: SparkSession, root: str) -> DataFrame:
     return gr.on_cycles(groups, blocks)
 
 
+def blocking_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Per blocked key: how many levels of blockers lie above it on its longest
+    chain of blockers, where all keys of one blocking cycle form one level, and
+    whether it sits on such a cycle. Release planning reads the depth as the
+    number of rounds of fixes that must land before the key can close."""
+    blocks, groups = _blocking_groups(spark, root)
+    blocked = blocks.select(F.col("dst").alias("key")).distinct()
+    depths = gr.chain_depths(groups, blocks)
+    cyclic = gr.on_cycles(groups, blocks).select("key", F.lit(True).alias("on_cycle"))
+    return (blocked.join(depths, on="key").join(cyclic, on="key", how="left")
+            .select("key", F.col("group").alias("group_key"),
+                    F.col("depth").cast("bigint").alias("depth"),
+                    F.coalesce(F.col("on_cycle"), F.lit(False)).alias("on_cycle")))
+
+
 def issue_link_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of every linked key over the directed link graph."""
     edges = _edges(spark, root)

@@ -143,3 +143,36 @@ def test_issue_link_rank_solves_the_rank_equations(spark, data_root, scale):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for k, i in index.items():
         assert abs(got[k] - want[i]) < 1e-9
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_blocking_depth(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    blocks = _blocks(_distinct_edges(root))
+    reach = _reach(blocks)
+    keys = {k for pair in blocks for k in pair}
+    group = {k: min([k] + [j for j in reach.get(k, ()) if k in reach.get(j, ())]) for k in keys}
+    preds = defaultdict(set)
+    for a, b in blocks:
+        if group[a] != group[b]:
+            preds[group[b]].add(group[a])
+    memo = {}
+
+    def depth(g):
+        stack = [g]
+        while stack:
+            top = stack[-1]
+            todo = [p for p in preds[top] if p not in memo]
+            if todo:
+                stack.extend(todo)
+                continue
+            stack.pop()
+            memo[top] = max((memo[p] + 1 for p in preds[top]), default=0)
+        return memo[g]
+
+    want = {}
+    for k in {b for _, b in blocks}:
+        cyclic = k in reach.get(k, ())
+        want[k] = (group[k], depth(group[k]), cyclic)
+    got = {r["key"]: (r["group_key"], r["depth"], r["on_cycle"]) for r in gq.blocking_depth(spark, root).collect()}
+    assert got == want
