@@ -7,7 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issueflow.llm import byte_bpe, jaccard_join, toxicity
+from issueflow.llm import (
+    byte_bpe,
+    decontamination,
+    jaccard_join,
+    line_chunks,
+    personal_data,
+    secrets,
+    toxicity,
+)
 from issueflow.sources.tables import read_table
 
 
@@ -37,3 +45,26 @@ def vocabulary_path() -> str:
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document, and the text they decode to, as digests."""
     return byte_bpe.round_trip_digests(read_table(spark, root, "documents"), vocabulary_path())
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document; its source is the owner, each language of a source a repository."""
+    docs = read_table(spark, root, "documents").withColumn("repository", F.concat_ws("/", "source", "lang"))
+    return secrets.find_secrets(docs, "repository", "source")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.find_personal_data(read_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain benchmark items, with how much of them."""
+    return decontamination.contained_items(
+        read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the runs of lines that a document before it has."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return line_chunks.remove_repeated_runs(docs)
