@@ -12,6 +12,7 @@ from issueflow.llm import (
     decontamination,
     jaccard_join,
     line_chunks,
+    lm_scoring,
     personal_data,
     secrets,
     toxicity,
@@ -68,3 +69,10 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     """Every document without the runs of lines that a document before it has."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return line_chunks.remove_repeated_runs(docs)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document by a model learned from nine tenths of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scores = lm_scoring.score_documents(docs, id_remainder("doc_id", 10) != 0)
+    return scores.withColumn("held_out", id_remainder("doc_id", 10) == 0)
