@@ -76,8 +76,9 @@ class Transducer:
         self.started = {token[:i] for token in ranks for i in range(1, len(token))}
         self.find = regex.compile(pattern).findall
         self.by_word = pattern == SPLIT_PATTERN
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.names = {rank: str(rank) for rank in self.tokens}
+        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -162,32 +163,36 @@ class Transducer:
         ids += state.rest()
         return ids
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        """Ids of a run of text that starts and ends with whole pieces.
+    def encode_word(self, word: str) -> bytes:
+        """Ids, as 32-bit numbers, of a run of text that starts and ends with whole pieces."""
+        return np.array([i for piece in self.find(word) for i in self.encode_bytes(piece.encode())],
+                        np.int32).tobytes()
 
-        The words met lately are kept in two generations; the older one goes
-        when the younger one is full.
-        """
+    def remember(self, word: str) -> bytes:
+        """Ids of a space and this word. The words met lately are kept in two generations."""
         found = self.older.get(word)
         if found is None:
-            found = tuple(i for piece in self.find(word) for i in self.encode_bytes(piece.encode()))
+            found = self.encode_word(" " + word)
         if len(word) <= MAX_WORD_LENGTH:
             if len(self.words) >= MAX_WORDS:
                 self.older, self.words = self.words, {}
             self.words[word] = found
         return found
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a text."""
-        if not self.by_word or LOOSE_SPACE.search(text):
-            words = self.find(text)
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + word for word in rest]]
-        ids: list[int] = []
-        for word in words:
-            ids += self.words.get(word) or self.encode_word(word)
-        return ids
+        if not self.by_word:
+            return np.frombuffer(self.encode_word(text), np.int32)
+        if LOOSE_SPACE.search(text):
+            return np.frombuffer(b"".join([
+                self.words.get(piece[1:]) or self.remember(piece[1:]) if piece[0] == " " and len(piece) > 1
+                else np.array(self.encode_bytes(piece.encode()), np.int32).tobytes()
+                for piece in self.find(text)]), np.int32)
+        first, *rest = text.split(" ")
+        known = list(map(self.words.get, rest))
+        if None in known:
+            known = [ids or self.remember(word) for ids, word in zip(known, rest, strict=True)]
+        return np.frombuffer(self.encode_word(first) + b"".join(known), np.int32)
 
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -236,7 +241,7 @@ def encode_documents(docs: DataFrame, path: str, doc_id: str = "doc_id",
 
     def compute(texts: list[str]) -> list[pa.Array]:
         encode = transducer(lines.value).encode
-        ids = [np.array(encode(t), np.int32) for t in texts]
+        ids = [encode(t) for t in texts]
         return [pa.array([len(i) for i in ids], pa.int64()), pa.array(ids, pa.list_(pa.int32()))]
 
     return map_texts(docs, text, [doc_id], compute, "n_tokens long, token_ids array<int>")
@@ -258,9 +263,9 @@ def round_trip_digests(docs: DataFrame, path: str, doc_id: str = "doc_id",
         machine = transducer(lines.value)
         counts, ids_digests, decoded = [], [], []
         for t in texts:
-            ids = machine.encode(t)
+            ids = machine.encode(t).tolist()
             counts.append(len(ids))
-            ids_digests.append(digest(",".join(map(str, ids)).encode()))
+            ids_digests.append(digest(",".join(map(machine.names.__getitem__, ids)).encode()))
             decoded.append(digest(machine.decode_bytes(ids)))
         return [pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()),
                 pa.array(decoded, pa.string())]

@@ -31,8 +31,11 @@ from pyspark.sql import functions as F
 from issueflow.llm.components import smallest_reachable
 from issueflow.llm.texts import mixed, shingles, stored
 
-#: Counters of the estimate of how common a shingle is; any value gives the same links.
-COUNTERS = 1 << 18
+#: Only shingles whose hash is in this lowest part of the range are counted; the others come last.
+COUNTED = 0.3
+#: From how many documents on a shingle belongs to the second and the third class of
+#: commonness, and how many bits keep which ones do. None of this changes the links.
+CLASSES = ((2, 1 << 27), (64, 1 << 23))
 #: Shingle hashes in a block of sets that one task compares (8 bytes each).
 BLOCK_HASHES = 4_000_000
 
@@ -47,41 +50,57 @@ def _sets(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
         yield shingles(text or "", words)
 
 
-def common_counters(docs: DataFrame, text: str, words: int) -> np.ndarray:
-    """For each counter, in how many documents' shingles fall on it; always COUNTERS numbers."""
+def common_shingles(docs: DataFrame, text: str, words: int) -> list[np.ndarray]:
+    """For each class of commonness a filter: a bit for every hashed shingle in it or above.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COUNTERS, np.int64)
+    A text mostly has shingles of its own. If these come first, only texts that
+    repeat others share entries at all. The counts are exact and cover all
+    documents; the filters have a fixed size, so the driver can hold them.
+    """
+    top = np.uint64(int(COUNTED * (1 << 64)))
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for h in _sets(batch["text"], words):
-                np.add.at(total, (h % np.uint64(COUNTERS)).astype(np.int64), 1)
-        slots = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": slots, "n": total[slots]})
-
-    counted = (docs.select(F.col(text).alias("text")).mapInPandas(count, "slot long, n long")
-               .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    out = np.zeros(COUNTERS, np.int64)
-    out[counted["slot"]] = counted["n"]
+            parts = [h[:np.searchsorted(h, top)] for h in _sets(batch["text"], words)]
+            yield pd.DataFrame({"h": np.concatenate([np.zeros(0, np.uint64), *parts]).astype(np.int64)})
+
+    often = stored(docs.select(F.col(text).alias("text")).mapInPandas(counted, "h long").groupBy("h").agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("n") >= CLASSES[0][0]), "common-shingles")
+    filters = []
+    for least, size in CLASSES:
+        bit = f"pmod(shiftrightunsigned(h, 8), {size})"
+        found = often.where(F.col("n") >= least).groupBy(F.expr(f"shiftright({bit}, 6)").alias("place")).agg(
+            F.expr(f"bit_or(shiftleft(1L, cast({bit} % 64 as int)))").alias("bits")).toPandas()
+        filters.append(np.zeros(size // 64, np.int64))
+        filters[-1][found["place"]] = found["bits"]
+    return [f.view(np.uint64) for f in filters]
+
+
+def commonness(h: np.ndarray, filters: list[np.ndarray]) -> np.ndarray:
+    """The class of each hash, 0 for those that one document has; the uncounted ones come last."""
+    out = np.zeros(len(h), np.int8)
+    for bits in filters:
+        bit = (h >> np.uint64(8)) % np.uint64(len(bits) * 64)
+        out += (bits[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(np.int8)
+    out[h >= np.uint64(int(COUNTED * (1 << 64)))] = len(filters) + 1
     return out
 
 
 def _described(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
     """(doc_id, n, digest, first, scan): set size and digest, its first elements, list lengths."""
-    counts = common_counters(docs, text, words)
-    counters = docs.sparkSession.sparkContext.broadcast(counts)
-    usual = float(counts.mean())
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text, words))
+    lists = np.array([0, *[least for least, _ in CLASSES], CLASSES[0][0]], float)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             n, digests, first, scan = [], [], [], []
             for h in _sets(batch["text"], words):
-                k = min(len(h), spare(len(h), percent) + 2)
-                often = counters.value[(h % np.uint64(COUNTERS)).astype(np.int64)]
-                order = np.lexsort((h, often))[:k]
+                rank = commonness(h, common.value)
+                order = np.argsort(rank, kind="stable")[:spare(len(h), percent) + 2]
                 n.append(len(h))
                 digests.append(xxhash.xxh3_128_digest(h.tobytes()))
                 first.append(h[order].astype(np.int64))
-                scan.append(float(np.maximum(often[order[:-1]] - usual, 0).sum()))
+                scan.append(float(lists[rank[order]].sum()))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n": n, "digest": digests,
                                 "first": first, "scan": scan})
 

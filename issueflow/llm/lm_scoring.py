@@ -29,8 +29,10 @@ from issueflow.llm.ngram_trie import Trie
 from issueflow.llm.texts import hashed, stored, words_of
 
 BLOCK_TOKENS = 1_000_000
+#: Bits of the hashes of a word that make the key of a pair.
+PAIR_BITS = 28
 #: Blocks whose questions one shard can answer at a time.
-BLOCKS_PER_SHARD = 8
+BLOCKS_PER_SHARD = 4
 END = b"\n"
 #: Weight of a word's own frequency after a context that occurs c times: WEIGHT * c ** GROWTH.
 WEIGHT, GROWTH = 2.0, 0.85
@@ -80,8 +82,8 @@ def _blocks(docs: DataFrame, doc_id: str, text: str, learn_from: Column) -> Data
 
 
 def _split(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hashes of a pair's context and successor."""
-    return pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
+    """The hashes of a pair's context and successor."""
+    return pairs >> np.uint64(PAIR_BITS), pairs & np.uint64((1 << PAIR_BITS) - 1)
 
 
 class Block:
@@ -94,8 +96,8 @@ class Block:
         self.word_counts = np.bincount(codes[learned], minlength=len(self.words))
         end = np.searchsorted(self.words, hashed([END])[0])
         before = np.concatenate(([end], codes[:-1]))  # each text starts after the end of one
-        short = (self.words >> np.uint64(32)) << np.uint64(32)
-        pairs = short[before] | (self.words[codes] & np.uint64(0xFFFFFFFF))
+        short = self.words >> np.uint64(64 - PAIR_BITS)
+        pairs = (short[before] << np.uint64(PAIR_BITS)) | short[codes]
         self.before = before
         self.pairs, self.pair_codes = np.unique(pairs, return_inverse=True)
         self.pair_counts = np.bincount(self.pair_codes[learned], minlength=len(self.pairs))

@@ -36,8 +36,8 @@ class Rising:
         self.n = len(values)
         top = int(values[-1]) + 1 if self.n else 1
         self.bits = max(0, (top // max(self.n, 1)).bit_length() - 1)
-        shifts = np.arange(self.bits, dtype=np.uint64)
-        self.low = _mapped(np.packbits((values[:, None] >> shifts & np.uint64(1)).astype(bool), axis=None))
+        one = np.uint64(1)
+        self.low = [_mapped(np.packbits((values >> np.uint64(i) & one).astype(bool))) for i in range(self.bits)]
         ones = (values >> np.uint64(self.bits)) + np.arange(self.n, dtype=np.uint64)
         string = np.zeros(int(ones[-1]) + 1 if self.n else 0, bool)
         string[ones.astype(np.int64)] = True
@@ -47,10 +47,8 @@ class Rising:
         """All numbers, decoded."""
         ones = np.flatnonzero(np.unpackbits(self.high))[:self.n].astype(np.uint64)
         out = (ones - np.arange(self.n, dtype=np.uint64)) << np.uint64(self.bits)
-        if self.bits:
-            low = np.unpackbits(self.low, count=self.n * self.bits).reshape(self.n, self.bits)
-            for i in range(self.bits):
-                out |= low[:, i].astype(np.uint64) << np.uint64(i)
+        for i, plane in enumerate(self.low):
+            out |= np.unpackbits(plane, count=self.n).astype(np.uint64) << np.uint64(i)
         return out
 
 
