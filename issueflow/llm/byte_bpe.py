@@ -16,6 +16,7 @@ import base64
 import codecs
 import hashlib
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -165,8 +166,7 @@ class Transducer:
 
     def encode_word(self, word: str) -> bytes:
         """Ids, as 32-bit numbers, of a run of text that starts and ends with whole pieces."""
-        return np.array([i for piece in self.find(word) for i in self.encode_bytes(piece.encode())],
-                        np.int32).tobytes()
+        return array("i", [i for piece in self.find(word) for i in self.encode_bytes(piece.encode())]).tobytes()
 
     def remember(self, word: str) -> bytes:
         """Ids of a space and this word. The words met lately are kept in two generations."""
@@ -186,7 +186,7 @@ class Transducer:
         if LOOSE_SPACE.search(text):
             return np.frombuffer(b"".join([
                 self.words.get(piece[1:]) or self.remember(piece[1:]) if piece[0] == " " and len(piece) > 1
-                else np.array(self.encode_bytes(piece.encode()), np.int32).tobytes()
+                else array("i", self.encode_bytes(piece.encode())).tobytes()
                 for piece in self.find(text)]), np.int32)
         first, *rest = text.split(" ")
         known = list(map(self.words.get, rest))

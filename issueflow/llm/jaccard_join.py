@@ -35,7 +35,7 @@ from issueflow.llm.texts import mixed, shingles, stored
 COUNTED = 0.3
 #: From how many documents on a shingle belongs to the second and the third class of
 #: commonness, and how many bits keep which ones do. None of this changes the links.
-CLASSES = ((2, 1 << 27), (64, 1 << 23))
+CLASSES = ((2, 1 << 25), (64, 1 << 23))
 #: Shingle hashes in a block of sets that one task compares (8 bytes each).
 BLOCK_HASHES = 4_000_000
 
@@ -70,9 +70,9 @@ def common_shingles(docs: DataFrame, text: str, words: int) -> list[np.ndarray]:
     for least, size in CLASSES:
         bit = f"pmod(shiftrightunsigned(h, 8), {size})"
         found = often.where(F.col("n") >= least).groupBy(F.expr(f"shiftright({bit}, 6)").alias("place")).agg(
-            F.expr(f"bit_or(shiftleft(1L, cast({bit} % 64 as int)))").alias("bits")).toPandas()
+            F.expr(f"bit_or(shiftleft(1L, cast({bit} % 64 as int)))").alias("bits")).toArrow()
         filters.append(np.zeros(size // 64, np.int64))
-        filters[-1][found["place"]] = found["bits"]
+        filters[-1][found["place"].to_numpy()] = found["bits"].to_numpy()
     return [f.view(np.uint64) for f in filters]
 
 

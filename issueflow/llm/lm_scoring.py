@@ -135,7 +135,8 @@ def _answers(blocks: DataFrame, shards: int) -> DataFrame:
             return out
         seen = total > 0
         trie = Trie(*_split(known[seen]), total[seen])
-        out["values"] = [trie.find(*_split(k)).tobytes() for k in keys]
+        codes = trie.find(*_split(known))[place]  # each distinct pair is searched once
+        out["values"] = [part.tobytes() for part in np.split(codes, np.cumsum(list(map(len, keys)))[:-1])]
         return out.assign(least=trie.least, step=trie.step)
 
     questions = blocks.mapInPandas(ask, "shard int, pairs boolean, block long, keys binary, counts binary")
