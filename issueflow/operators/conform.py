@@ -41,10 +41,10 @@ TEXT = "text"
 SPARK_TYPE = {BIGINT: "bigint", DOUBLE: "double", TEXT: "string"}
 
 # An integer: optional sign, then digits (leading zeros allowed).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), then an optional exponent. Words such as inf, 1d or 0x1p3 are not.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def drop_excluded_columns(df: DataFrame, excluded=EXCLUDED_COLUMNS) -> DataFrame:

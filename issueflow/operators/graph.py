@@ -20,8 +20,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 10_000
-
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint folder and start a new lineage from it."""
@@ -44,7 +42,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     adjacency = _cut(both_directions(edges))
     labels = _cut(vertices.select("key", F.col("key").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         from_neighbours = adjacency.join(
             labels.withColumnRenamed("key", "src"), on="src").select(
             F.col("dst").alias("key"), "label")
@@ -78,7 +76,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     step_edges = base.select(F.col("src").alias("dst"), F.col("dst").alias("next"))
     rounds = [base]
     delta = base
-    for _ in range(MAX_ROUNDS):
+    while True:
         known = reduce(DataFrame.unionByName, rounds)
         step = delta.join(step_edges, on="dst").select(
             "src", F.col("next").alias("dst")).distinct()
@@ -97,7 +95,7 @@ def _trim(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     v, e = vertices, edges
     size = v.count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         has_in = e.select(F.col("dst").alias("key"))
         has_out = e.select(F.col("src").alias("key"))
         kept = _cut(v.join(has_in, on="key", how="left_semi").join(has_out, on="key", how="left_semi"))
@@ -114,7 +112,7 @@ def _trim(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _min_colour(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(key, colour): the smallest key among the vertex and all vertices that reach it."""
     colour = _cut(vertices.select("key", F.col("key").alias("colour")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         pushed = edges.join(colour.withColumnRenamed("key", "src"), on="src").select(
             F.col("dst").alias("key"), "colour")
         updated = _cut(colour.unionByName(pushed).groupBy("key").agg(F.min("colour").alias("colour")))
@@ -139,7 +137,7 @@ def strongly_connected(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     edges = edges.select("src", "dst").distinct()
     found = []
     rest_v, rest_e = vertices, edges
-    for _ in range(MAX_ROUNDS):
+    while True:
         rest_v, rest_e = _trim(rest_v, rest_e)
         if rest_v.limit(1).count() == 0:
             break
@@ -150,7 +148,7 @@ def strongly_connected(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                               .join(colour.select(F.col("key").alias("dst"), F.col("colour").alias("c_dst")), on="dst")
                               .where(F.col("c_src") == F.col("c_dst")).select("src", "dst"))
         size = members.count()
-        for _ in range(MAX_ROUNDS):
+        while True:
             back = coloured_edges.join(members.select(F.col("key").alias("dst"), "group"), on="dst").select(
                 F.col("src").alias("key"), "group")
             grown = _cut(members.unionByName(back).distinct())
@@ -217,7 +215,7 @@ def chain_depths(groups: DataFrame, edges: DataFrame) -> DataFrame:
     condensed = _cut(condensed_edges(groups, edges))
     depth = _cut(groups.select("group").distinct().withColumn("depth", F.lit(0)))
     delta = depth
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = (delta.join(condensed, delta["group"] == condensed["src"])
                    .groupBy(F.col("dst").alias("group"))
                    .agg((F.max("depth") + 1).alias("offered")))
@@ -232,13 +230,14 @@ def chain_depths(groups: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-              tolerance: float = 1e-12, max_rounds: int = 1000) -> DataFrame:
+              tolerance: float = 1e-12) -> DataFrame:
     """(key, rank): PageRank with uniform teleport and dangling mass spread evenly.
 
     Power iteration of rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/out(u)
     + D/N), D the total rank of vertices without out-edges. Stops when the
     summed absolute change is below ``tolerance``.
     """
+    vertices = _cut(vertices.select("key"))
     n = vertices.count()
     if n == 0:
         return vertices.select("key", F.lit(0.0).alias("rank"))
@@ -249,7 +248,7 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                                        on="key", how="left_anti").select("key"))
     ranks = _cut(vertices.select("key", F.lit(1.0 / n).alias("rank")))
     dangling = dangling_keys.join(ranks, on="key").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         flow = links.join(ranks.withColumnRenamed("key", "src"), on="src").groupBy(
             F.col("dst").alias("key")).agg(F.sum(F.col("rank") * F.col("share")).alias("flow"))
         base = (1.0 - damping) / n + damping * dangling / n

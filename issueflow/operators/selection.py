@@ -19,8 +19,6 @@ from issueflow.functions.fields import key_or_empty, link_count
 
 MIN_LINKS = 3
 TOP_K = 1000
-# Selections up to this many rows are broadcast when joined back to the documents.
-BROADCAST_SELECTION_ROWS = 200_000
 # Number of salt buckets used to split a hot collection in the per-collection cut.
 COLLECTION_SALT_BUCKETS = 64
 
@@ -100,13 +98,9 @@ def top_k_per_collection(qualifying: DataFrame, k: int = TOP_K,
             .select("collection", "rank", "doc_id", "key", "link_count"))
 
 
-def select_documents(docs: DataFrame, selection: DataFrame, k: int | None) -> DataFrame:
+def select_documents(docs: DataFrame, selection: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``selection``, copies included.
 
-    The selection is broadcast only when its size is bounded by a known
-    ``k`` that is small enough; otherwise both sides shuffle on doc_id.
+    Spark broadcasts the selection where the size it measures allows it.
     """
-    ids = selection.select("doc_id")
-    if k is not None and k <= BROADCAST_SELECTION_ROWS:
-        ids = F.broadcast(ids)
-    return docs.join(ids, on="doc_id", how="left_semi")
+    return docs.join(selection.select("doc_id"), on="doc_id", how="left_semi")

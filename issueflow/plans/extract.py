@@ -56,7 +56,7 @@ def selected_documents(docs: DataFrame, k: int | None = TOP_K,
         chosen = docs.join(qualifying.select("doc_id"), on="doc_id", how="left_semi")
     else:
         selection = top_k_global(qualifying, k)
-        chosen = select_documents(docs, selection, k)
+        chosen = select_documents(docs, selection)
     return selection, dedupe_documents(chosen)
 
 

@@ -66,27 +66,25 @@ def load_reports(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     }
 
 
-def run_load_job(issues_text: DataFrame, links_text: DataFrame, database: str,
-                 buckets: int = cat.DEFAULT_BUCKETS, excluded=EXCLUDED_COLUMNS,
+def run_load_job(issues_text: DataFrame, links_text: DataFrame, database: str, excluded=EXCLUDED_COLUMNS,
                  tokens=NULL_TOKENS) -> dict[str, DataFrame]:
     """Load the two exports into ``database``.issues and .ticket_links; return the reports."""
     issues = prepare_issues(issues_text, excluded, tokens)
     links = prepare_links(links_text, tokens)
-    cat.replace_table(issues.frame, cat.ISSUES_TABLE, database, cat.issues_layout(buckets))
-    cat.replace_table(links.frame, cat.LINKS_TABLE, database, cat.links_layout(buckets))
+    cat.replace_table(issues.frame, cat.ISSUES_TABLE, database, cat.ISSUES_LAYOUT)
+    cat.replace_table(links.frame, cat.LINKS_TABLE, database, cat.LINKS_LAYOUT)
     return load_reports(issues_text.sparkSession, database)
 
 
-def load_exports(spark: SparkSession, issues_path: str, links_path: str, database: str,
-                 buckets: int = cat.DEFAULT_BUCKETS) -> dict[str, DataFrame]:
+def load_exports(spark: SparkSession, issues_path: str, links_path: str, database: str) -> dict[str, DataFrame]:
     """The load job on CSV exports: read both as text, then load them."""
     return run_load_job(scan_csv(spark, issues_path), scan_csv(spark, links_path),
-                        database, buckets)
+                        database)
 
 
 def etl_run(docs: DataFrame, issues_path: str, links_path: str, database: str,
             skip_export: bool = False, skip_load: bool = False, k: int | None = TOP_K,
-            min_links: int = MIN_LINKS, buckets: int = cat.DEFAULT_BUCKETS) -> DataFrame | None:
+            min_links: int = MIN_LINKS) -> DataFrame | None:
     """Extract the documents to two CSV exports, then load them into ``database``.
 
     With ``skip_export`` the load reads exports already at the paths; with
@@ -98,7 +96,7 @@ def etl_run(docs: DataFrame, issues_path: str, links_path: str, database: str,
         run_extract_job(docs, issues_path, links_path, k, min_links)
     if skip_load:
         return None
-    load_exports(spark, issues_path, links_path, database, buckets)
+    load_exports(spark, issues_path, links_path, database)
     return spark.table(cat.qualified(database, cat.ISSUES_TABLE))
 
 

@@ -45,7 +45,7 @@ def loaded_ticket_links(spark: SparkSession, root: str) -> DataFrame:
     """Replace ticket_links with the conformed link export; return the table."""
     database = _database(spark, "links")
     links = ld.prepare_links(link_export(spark, root))
-    cat.replace_table(links.frame, cat.LINKS_TABLE, database, cat.links_layout())
+    cat.replace_table(links.frame, cat.LINKS_TABLE, database, cat.LINKS_LAYOUT)
     return spark.table(cat.qualified(database, cat.LINKS_TABLE))
 
 
@@ -124,7 +124,7 @@ def replace_table(spark: SparkSession, root: str) -> DataFrame:
     database = _database(spark, "replace")
     cat.replace_table(ld.prepare_links(link_export(spark, root)).frame, cat.ISSUES_TABLE, database)
     issues = ld.prepare_issues(issue_export(spark, root)).frame
-    cat.replace_table(issues, cat.ISSUES_TABLE, database, cat.issues_layout())
+    cat.replace_table(issues, cat.ISSUES_TABLE, database, cat.ISSUES_LAYOUT)
     return spark.table(cat.qualified(database, cat.ISSUES_TABLE))
 
 

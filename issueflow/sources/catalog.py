@@ -6,19 +6,16 @@ tasks in parallel; nothing passes through the driver but table metadata.
 
 Lookup layout replaces database indexes:
 
-* the issue key and a link's source key are bucketed and sorted with the same
-  number of buckets, so a lookup by key reads one bucket and a join of the two
-  tables on those keys needs no shuffle;
-* status, type and project lookups are answered from Parquet statistics and
-  dictionaries, which the scan checks for pushed filters;
-* a link's target key gets a Parquet bloom filter, so a lookup by target skips
-  row groups that cannot hold it.
+* rows are dealt to files by ranges of project, status, type and key (issues)
+  or of link type, source and target (links) and sorted by them, so file and
+  row group statistics show where a value can be;
+* keys, which recur in many of these ranges, get Parquet bloom filters too.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,39 +26,22 @@ from issueflow.operators.conform import BIGINT, DOUBLE, TEXT
 ISSUES_TABLE = "issues"
 LINKS_TABLE = "ticket_links"
 
-# Default number of buckets of the key-bucketed tables.
-DEFAULT_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class TableLayout:
-    """How a table is organized on storage for lookups."""
-
-    bucket_by: str | None = None
-    buckets: int = DEFAULT_BUCKETS
-    sort_by: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-    bloom_filters: tuple[str, ...] = ()
-    # Columns whose lookups rely on Parquet statistics and dictionaries alone.
-    stats_columns: tuple[str, ...] = field(default=())
+    """How a table is organized on storage for lookups.
 
+    Rows are dealt to files by ranges of the columns ``order_by`` and sorted by
+    them, so the statistics of each file and row group tell which values it can
+    hold. ``bloom_filters`` do the same for columns whose values are spread.
+    """
 
-def issues_layout(buckets: int = DEFAULT_BUCKETS, partition_by_project: bool = False) -> TableLayout:
-    """Issues by key (buckets), status and type (statistics), project (statistics or folders)."""
-    return TableLayout(
-        bucket_by="key", buckets=buckets, sort_by=("key",),
-        partition_by=("project",) if partition_by_project else (),
-        stats_columns=("status", "type", "project"),
-    )
+    order_by: tuple[str, ...] = ()
+    bloom_filters: tuple[str, ...] = ()
 
 
-def links_layout(buckets: int = DEFAULT_BUCKETS, partition_by_link_type: bool = False) -> TableLayout:
-    """Links by source key (buckets), target key (bloom filter) and link type."""
-    return TableLayout(
-        bucket_by="from_key", buckets=buckets, sort_by=("from_key",),
-        partition_by=("link_type",) if partition_by_link_type else (),
-        bloom_filters=("to_key",), stats_columns=("link_type",),
-    )
+ISSUES_LAYOUT = TableLayout(("project", "status", "type", "key"), ("key",))
+LINKS_LAYOUT = TableLayout(("link_type", "from_key", "to_key"), ("from_key", "to_key"))
 
 
 def create_database(spark: SparkSession, location: str, name: str | None = None) -> str:
@@ -78,19 +58,11 @@ def qualified(database: str | None, table: str) -> str:
 def _writer(df: DataFrame, layout: TableLayout | None):
     if layout is None:
         return df.write
-    if layout.bucket_by:
-        # One task per bucket: the files of a bucket are written by one task,
-        # so a table has one file per bucket (and partition) instead of one
-        # per task and bucket. Spark buckets with the same hash as this
-        # repartition, so the data is not moved a second time.
-        df = df.repartition(layout.buckets, F.col(layout.bucket_by))
+    # ranges over several columns split the rows of a frequent or missing value too
+    order = [c for c in layout.order_by if c in df.columns]
+    if order:
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = df.write
-    if layout.partition_by:
-        writer = writer.partitionBy(*layout.partition_by)
-    if layout.bucket_by:
-        writer = writer.bucketBy(layout.buckets, layout.bucket_by)
-        if layout.sort_by:
-            writer = writer.sortBy(*layout.sort_by)
     for col in layout.bloom_filters:
         writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
     return writer
@@ -123,6 +95,9 @@ def bulk_load(df: DataFrame, table: str, database: str | None = None) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"frame lacks columns of {table}: {missing}")
+    extra = [c for c in df.columns if c not in columns]
+    if extra:
+        raise ValueError(f"{table} lacks columns of the frame: {extra}")
     df.select(*[F.col(f"`{c}`") for c in columns]).write.insertInto(name)
 
 

@@ -25,7 +25,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     distinct = lines.select("collection", "line").dropDuplicates(["collection", "line"])
     parsed = F.try_parse_json("line")
-    is_object = F.col("line").rlike(_OBJECT_START) & parsed.isNotNull()
+    # the parser ignores what follows a value; as the only element of an array
+    # and as a member of an object, a line with anything after it does not parse
+    alone = F.size(F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]"))),
+                                     "$", "array<variant>")) == 1
+    member = F.try_parse_json(F.concat(F.lit('{"d":'), "line", F.lit("}"))).isNotNull()
+    is_object = F.col("line").rlike(_OBJECT_START) & parsed.isNotNull() & alone & member
     return distinct.withColumn("doc", F.when(is_object, parsed))
 
 
