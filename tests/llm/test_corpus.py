@@ -114,7 +114,7 @@ def test_secrets_and_personal_data(spark):
     assert got[2]["spans"] == "access:0:20,hex:21:38" and got[3]["spans"] == ""
     assert got[3]["base_sha256"] == hashlib.sha256(b"").hexdigest()
     found = {r["doc_id"]: r for r in personal_data.find_personal_data(docs).collect()}
-    assert found[4]["spans"].startswith("email:5:25,ip:27:35,phone:49:66") and found[4]["n_card"] == 1
+    assert found[4]["spans"].startswith("email:5:25,ip:27:35,phone:50:67") and found[4]["n_card"] == 1
 
 
 def test_benchmark_items_and_repeated_passages(spark, texts):
