@@ -14,10 +14,13 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -68,18 +71,32 @@ class State:
         return [token for i, token in enumerate(self.last, 1) if ends >> i & 1]
 
 
+class History(NamedTuple):
+    """Ranks of the merges that make a token, in turn, and its first and last part before each."""
+
+    merges: tuple[int, ...]
+    first: list[bytes]
+    last: list[bytes]
+
+
 class Transducer:
     """Encodes pieces of text, and decodes ids, by one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.started = {token[:i] for token in ranks for i in range(1, len(token))}
+        # of every token and start of one: twice its rank (-1 for a mere start), plus 1 if longer ones start so
+        self.parts = {token: rank * 2 for token, rank in ranks.items()}
+        for start in {token[:i] for token in ranks for i in range(1, len(token))}:
+            self.parts[start] = ranks.get(start, -1) * 2 + 1
+        self.histories: dict[int, History | None] = {}
         self.find = regex.compile(pattern).findall
         self.by_word = pattern == SPLIT_PATTERN
         self.names = {rank: str(rank) for rank in self.tokens}
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.pieces: dict[str, list[int]] = {}
+        self.older_pieces: dict[str, list[int]] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -88,43 +105,70 @@ class Transducer:
         self.pairs: dict[tuple[int, int], bool] = {}
         self.start = State(b"", (), (0,), ())
 
-    def merged(self, data: bytes) -> list[bytes]:
-        """The tokens that the merge rules make of a few bytes: lowest rank first, from the left."""
-        rank = self.ranks.get
-        parts = [data[i:i + 1] for i in range(len(data))]
-        ranks = [rank(data[i:i + 2], NO_RANK) for i in range(len(data) - 1)]
-        while ranks and (least := min(ranks)) < NO_RANK:
-            i = ranks.index(least)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank(parts[i - 1] + parts[i], NO_RANK)
-            if i < len(ranks):
-                ranks[i] = rank(parts[i] + parts[i + 1], NO_RANK)
-        return parts
+    def history(self, token: int) -> History | None:
+        """How the merge rules make this token of its bytes; None if they make others of them."""
+        if token not in self.histories:
+            rank, data = self.ranks.get, self.tokens[token]
+            parts = [data[i:i + 1] for i in range(len(data))]
+            ranks = [rank(data[i:i + 2], NO_RANK) for i in range(len(data) - 1)]
+            merges, first, last = [], [parts[0]], [parts[-1]]
+            while ranks and (least := min(ranks)) < NO_RANK:
+                i = ranks.index(least)
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+                del ranks[i]
+                if i:
+                    ranks[i - 1] = rank(parts[i - 1] + parts[i], NO_RANK)
+                if i < len(ranks):
+                    ranks[i] = rank(parts[i] + parts[i + 1], NO_RANK)
+                merges.append(least)
+                first.append(parts[0])
+                last.append(parts[-1])
+            self.histories[token] = History((*merges, NO_RANK), first, last) if len(parts) == 1 else None
+        return self.histories[token]
 
     def compatible(self, first: int, second: int) -> bool:
-        """Whether the two tokens stay as they are when their bytes are merged together."""
-        if (known := self.pairs.get((first, second))) is None:
-            parts = [self.tokens[t] for t in (first, second) if t >= 0]
-            known = self.pairs[first, second] = self.merged(b"".join(parts)) == parts
+        """Whether the two tokens stay as they are when their bytes are merged together.
+
+        They do unless, at some time, the parts that meet between them are the
+        next to be merged. ``first`` is -1 where a piece starts.
+        """
+        known = self.pairs.get((first, second))
+        if known is None:
+            a, b = self.history(first) if first >= 0 else None, self.history(second)
+            known = b is not None and (first < 0 or a is not None and self._stay_apart(a, b))
+            self.pairs[first, second] = known
         return known
 
+    def _stay_apart(self, a: History, b: History) -> bool:
+        i = j = 0
+        while True:
+            between = self.ranks.get(a.last[i] + b.first[j], NO_RANK)
+            in_a, in_b = a.merges[i], b.merges[j]
+            if in_a <= between and in_a <= in_b:  # of equal ranks the leftmost is merged first
+                if in_a == NO_RANK:
+                    return True
+                i += 1
+            elif between <= in_b:
+                return False
+            else:
+                j += 1
+
     def step(self, state: State, byte: int, whole: int) -> tuple[tuple[int, ...], State]:
         """Read one byte: the tokens settled by it, and the state after it.
 
         ``whole`` is the token of all bytes of the state and this one, where
         there is one and it may follow the settled token, and else -1.
         """
-        n = len(state.tail)
+        n, parts = len(state.tail), self.parts
         tail = state.tail + bytes((byte,))
         token, own, common, still = whole, 2 << n, -1, []
         for start in (*state.open, n):
-            part = tail[start:]
-            if token < 0 and start and (found := self.ranks.get(part)) is not None \
-                    and self.compatible(state.last[start - 1], found):
-                token, own = found, state.ends[start] | 2 << n
-            if part in self.started:
+            part = parts.get(tail[start:])
+            if part is None:
+                continue
+            if token < 0 <= part and start and self.compatible(state.last[start - 1], part >> 1):
+                token, own = part >> 1, state.ends[start] | 2 << n
+            if part & 1:
                 still.append(start)
                 common &= state.ends[start]
         if token < 0:
@@ -146,14 +190,18 @@ class Transducer:
         if len(self.states) > MAX_STATES or len(self.pairs) > MAX_STATES * 4:
             self.forget()
         ids: list[int] = []
-        state, before = self.start, -1
+        state, before, pairs = self.start, -1, self.pairs
         for byte in data:
             choice = state.next.get(byte)
             if choice is None:
                 choice = state.next[byte] = [self.ranks.get(state.tail + bytes((byte,)), -1), None, None]
             whole = choice[0]
-            if whole >= 0 and not self.compatible(before, whole):
-                whole = -1
+            if whole >= 0:
+                follows = pairs.get((before, whole))
+                if follows is None:
+                    follows = self.compatible(before, whole)
+                if not follows:
+                    whole = -1
             found = choice[1 if whole >= 0 else 2]
             if found is None:
                 found = choice[1 if whole >= 0 else 2] = self.step(state, byte, whole)
@@ -164,9 +212,23 @@ class Transducer:
         ids += state.rest()
         return ids
 
+    def encode_piece(self, piece: str) -> list[int]:
+        """Token ids of one piece. Words that differ in their punctuation alone share pieces,
+        so the pieces met lately are kept too."""
+        found = self.pieces.get(piece)
+        if found is None:
+            found = self.older_pieces.get(piece)
+            if found is None:
+                found = self.encode_bytes(piece.encode())
+            if len(piece) <= MAX_WORD_LENGTH:
+                if len(self.pieces) >= MAX_WORDS:
+                    self.older_pieces, self.pieces = self.pieces, {}
+                self.pieces[piece] = found
+        return found
+
     def encode_word(self, word: str) -> bytes:
         """Ids, as 32-bit numbers, of a run of text that starts and ends with whole pieces."""
-        return array("i", [i for piece in self.find(word) for i in self.encode_bytes(piece.encode())]).tobytes()
+        return array("i", [i for piece in self.find(word) for i in self.encode_piece(piece)]).tobytes()
 
     def remember(self, word: str) -> bytes:
         """Ids of a space and this word. The words met lately are kept in two generations."""
@@ -221,6 +283,18 @@ def transducer(lines: bytes) -> Transducer:
     return _built[key]
 
 
+@contextmanager
+def collector_paused() -> Iterator[None]:
+    """Keeps Python from searching all states for garbage again and again while new ones are made."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 def _vocabulary(docs: DataFrame, path: str):
     with open(path, "rb") as f:
         lines = f.read(MAX_VOCABULARY_BYTES + 1)
@@ -241,7 +315,8 @@ def encode_documents(docs: DataFrame, path: str, doc_id: str = "doc_id",
 
     def compute(texts: list[str]) -> list[pa.Array]:
         encode = transducer(lines.value).encode
-        ids = [encode(t) for t in texts]
+        with collector_paused():
+            ids = [encode(t) for t in texts]
         return [pa.array([len(i) for i in ids], pa.int64()), pa.array(ids, pa.list_(pa.int32()))]
 
     return map_texts(docs, text, [doc_id], compute, "n_tokens long, token_ids array<int>")
@@ -262,11 +337,12 @@ def round_trip_digests(docs: DataFrame, path: str, doc_id: str = "doc_id",
     def compute(texts: list[str]) -> list[pa.Array]:
         machine = transducer(lines.value)
         counts, ids_digests, decoded = [], [], []
-        for t in texts:
-            ids = machine.encode(t).tolist()
-            counts.append(len(ids))
-            ids_digests.append(digest(",".join(map(machine.names.__getitem__, ids)).encode()))
-            decoded.append(digest(machine.decode_bytes(ids)))
+        with collector_paused():
+            for t in texts:
+                ids = machine.encode(t).tolist()
+                counts.append(len(ids))
+                ids_digests.append(digest(",".join(map(machine.names.__getitem__, ids)).encode()))
+                decoded.append(digest(machine.decode_bytes(ids)))
         return [pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()),
                 pa.array(decoded, pa.string())]
 

@@ -62,14 +62,29 @@ def test_linked_follows_chains():
     assert list(jaccard_join.linked(members, sets, 90)) == [10] * 6 + [3]
 
 
-def test_bpe_round_trip_equals_plain_merging():
-    pieces = [bytes([i]) for i in range(256)] + [b"th", b"he", b"the", b" th", b" the", b"er", b"re", b"ere"]
+def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Plain merging: the adjacent pair of the lowest rank first, of equal ones the leftmost."""
+    parts = [piece[i:i + 1] for i in range(len(piece))]
+    while found := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+        i = min(found)[1]
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+    return [ranks[p] for p in parts]
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_bpe_round_trip_equals_plain_merging(seed):
+    rng = random.Random(seed)
+    pieces = [bytes([i]) for i in range(256)]
+    for _ in range(12 * seed + 8):  # each token joins two earlier ones, as in any learned vocabulary
+        text = "".join(rng.choices("ther é", k=200)).encode()
+        ranks = {p: i for i, p in enumerate(pieces)}
+        ids = merged(text, ranks)
+        i = rng.randrange(len(ids) - 1)
+        pieces.append(pieces[ids[i]] + pieces[ids[i + 1]])
     machine = byte_bpe.transducer(b"\n".join(base64.b64encode(p) + b" %d" % i for i, p in enumerate(pieces)))
-    rng = random.Random(5)
     for _ in range(300):
         text = "".join(rng.choices("ther é\n漢  ", k=rng.randrange(40)))
-        want = [machine.ranks[p] for piece in machine.find(text) for p in (
-            [piece.encode()] if piece.encode() in machine.ranks else machine.merged(piece.encode()))]
+        want = [i for piece in machine.find(text) for i in merged(piece.encode(), machine.ranks)]
         ids = machine.encode(text).tolist()
         assert ids == want and machine.decode_bytes(ids) == text.encode()
         assert "".join(machine.decode_stream(ids)) == text
