@@ -37,7 +37,9 @@ COUNTED = 0.3
 #: commonness, and how many bits keep which ones do. None of this changes the links.
 CLASSES = ((2, 1 << 25), (64, 1 << 23))
 #: Shingle hashes in a block of sets that one task compares (8 bytes each).
-BLOCK_HASHES = 4_000_000
+BLOCK_HASHES = 2_000_000
+#: About how many hashes of other sets one set is compared with at a time.
+STEP_HASHES = 500_000
 
 
 def spare(n: int, percent: int) -> int:
@@ -157,7 +159,7 @@ def linked(members: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndar
     not reached yet, so sets already known to belong together are not compared.
     """
     order = np.argsort(members, kind="stable")
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
     size = np.array([len(s) for s in sets])
     start = np.concatenate(([0], np.cumsum(size)))
     mark = np.zeros(codes.max(initial=0) + 1, bool)
@@ -174,15 +176,17 @@ def linked(members: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndar
                 continue
             own = codes[start[x]:start[x + 1]]
             mark[own] = True
-            lengths = size[rest]
-            offsets = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-            places = np.arange(lengths.sum()) + np.repeat(start[rest] - offsets, lengths)
-            common = np.add.reduceat(mark[codes[places]].astype(np.int64), offsets)
+            step = np.cumsum(size[rest]) // STEP_HASHES
+            for part in np.split(rest, np.flatnonzero(np.diff(step)) + 1):
+                lengths = size[part]
+                offsets = np.concatenate(([0], np.cumsum(lengths)[:-1]))
+                places = np.arange(lengths.sum()) + np.repeat(start[part] - offsets, lengths)
+                common = np.add.reduceat(mark[codes[places]], offsets, dtype=np.int64)
+                hit = part[common * 100 >= (size[x] + lengths - common) * percent]
+                left[hit] = False
+                label[hit] = members[root]
+                reached.extend(hit)
             mark[own] = False
-            hit = rest[common * 100 >= (size[x] + lengths - common) * percent]
-            left[hit] = False
-            label[hit] = members[root]
-            reached.extend(hit)
     return label
 
 
