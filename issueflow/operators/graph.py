@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from issueflow.session import new_run_dir
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint folder and start a new lineage from it."""
@@ -134,7 +136,7 @@ def strongly_connected(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     back. Found groups are removed and the rest is processed again.
     """
     vertices = vertices.select("key").distinct()
-    edges = edges.select("src", "dst").distinct()
+    edges = _cut(edges.select("src", "dst").distinct())
     found = []
     rest_v, rest_e = vertices, edges
     while True:
@@ -166,7 +168,7 @@ def strongly_connected(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     groups = vertices.join(grouped, on="key", how="left").select(
         "key", F.coalesce(F.col("group"), F.col("key")).alias("group"))
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    return groups.join(sizes, on="group").select("key", "group", "size")
+    return _cut(groups.join(sizes, on="group").select("key", "group", "size"))
 
 
 def on_cycles(groups: DataFrame, edges: DataFrame) -> DataFrame:
@@ -208,25 +210,27 @@ def chain_depths(groups: DataFrame, edges: DataFrame) -> DataFrame:
     that ends at the vertex's group.
 
     Each strongly connected group counts as one step, so the longest chain is
-    well defined even where the graph has cycles. Rounds relax depths along
-    the condensed edges, starting only from the groups whose depth grew in the
-    previous round; the number of rounds is the length of the longest chain.
+    well defined even where the graph has cycles. Every round drops the edges
+    that start at groups nothing leads to any more. A group's depth is the
+    round that drops its last incoming edge, so each group is written once,
+    and the edges shrink from round to round.
     """
-    condensed = _cut(condensed_edges(groups, edges))
-    depth = _cut(groups.select("group").distinct().withColumn("depth", F.lit(0)))
-    delta = depth
-    while True:
-        offered = (delta.join(condensed, delta["group"] == condensed["src"])
-                   .groupBy(F.col("dst").alias("group"))
-                   .agg((F.max("depth") + 1).alias("offered")))
-        grown = offered.join(depth, on="group").where(F.col("offered") > F.col("depth")).select(
-            "group", F.col("offered").alias("depth"))
-        delta = _cut(grown)
-        if delta.limit(1).count() == 0:
-            break
-        depth = _cut(depth.join(delta.withColumnRenamed("depth", "grown"), on="group", how="left").select(
-            "group", F.coalesce(F.col("grown"), F.col("depth")).alias("depth")))
-    return groups.join(depth, on="group").select("key", "group", "depth")
+    spark = edges.sparkSession
+    path = new_run_dir(spark, "chain-depths")
+    left = _cut(condensed_edges(groups, edges))
+    depth = 0
+    while left.limit(1).count():
+        depth += 1
+        waiting = left.select(F.col("dst").alias("group")).distinct()
+        rest = _cut(left.join(waiting.withColumnRenamed("group", "src"), on="src", how="left_semi"))
+        done = waiting.join(rest.select(F.col("dst").alias("group")), on="group", how="left_anti")
+        done.select("group", F.lit(depth).alias("depth")).write.mode("append").parquet(path)
+        left = rest
+    if not depth:
+        return groups.select("key", "group", F.lit(0).alias("depth"))
+    depths = spark.read.parquet(path)
+    return groups.join(depths, on="group", how="left").select(
+        "key", "group", F.coalesce("depth", F.lit(0)).alias("depth"))
 
 
 def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,

@@ -98,6 +98,16 @@ def top_k_per_collection(qualifying: DataFrame, k: int = TOP_K,
             .select("collection", "rank", "doc_id", "key", "link_count"))
 
 
+def collection_counts(docs: DataFrame, k: int | None = TOP_K, min_links: int = MIN_LINKS) -> DataFrame:
+    """(collection, issues): how many documents the per-collection cut keeps, 0 where none qualifies."""
+    counted = document_link_counts(docs)
+    qualifying = F.when(F.col("link_count") >= min_links, F.col("doc_id"))
+    counts = counted.groupBy("collection").agg(F.count_distinct(qualifying).alias("issues"))
+    if k is None:
+        return counts
+    return counts.select("collection", F.least("issues", F.lit(k).cast("bigint")).alias("issues"))
+
+
 def select_documents(docs: DataFrame, selection: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``selection``, copies included.
 

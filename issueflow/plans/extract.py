@@ -23,12 +23,13 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from issueflow.functions.fields import EXPORT_COLUMNS, LINK_COLUMNS
+from issueflow.functions.fields import EXPORT_COLUMNS, LINK_COLUMNS, link_count
 from issueflow.operators.flatten import flatten_issues, link_rows
 from issueflow.operators.reports import shapes, value_counts
 from issueflow.operators.selection import (
     MIN_LINKS,
     TOP_K,
+    collection_counts,
     dedupe_documents,
     qualifying_documents,
     select_documents,
@@ -53,7 +54,7 @@ def selected_documents(docs: DataFrame, k: int | None = TOP_K,
     qualifying = qualifying_documents(docs, min_links)
     if k is None:
         selection = qualifying
-        chosen = docs.join(qualifying.select("doc_id"), on="doc_id", how="left_semi")
+        chosen = docs.where(link_count() >= min_links)
     else:
         selection = top_k_global(qualifying, k)
         chosen = select_documents(docs, selection)
@@ -76,27 +77,32 @@ def export_issues(issues: DataFrame) -> DataFrame:
 
 
 def run_extract_job(docs: DataFrame, issues_out: str, links_out: str,
-                    k: int | None = TOP_K, min_links: int = MIN_LINKS) -> dict[str, DataFrame]:
+                    k: int | None = TOP_K, min_links: int = MIN_LINKS,
+                    keep_ids: bool = False) -> dict[str, DataFrame]:
     """Run the extract: write both exports and return its reports.
 
-    The chosen documents are kept (memory, then disk) while both exports are
-    written, so the source is scanned for them only once. With a bounded
-    ``k`` they are at most ``k`` rows. Each export replaces what was at its
-    path, so a rerun replaces both.
+    With a bounded ``k`` the chosen documents, at most ``k``, are kept while
+    both exports are written, so the source is scanned for them only once.
+    Without one they may be most of the source, and each export reads what it
+    needs of it. ``keep_ids`` puts collection and doc_id before the issue
+    columns. Each export replaces what was at its path, so a rerun replaces both.
     """
     selection, chosen = selected_documents(docs, k, min_links)
-    chosen = chosen.persist(StorageLevel.MEMORY_AND_DISK)
+    if k is not None:
+        chosen = chosen.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         issues = flatten_issues(chosen, keep_ids=True)
         links = link_rows(chosen).select(*LINK_COLUMNS).distinct()
-        export_csv(export_issues(issues), issues_out)
+        export_csv(issues if keep_ids else export_issues(issues), issues_out)
         export_csv(links, links_out)
     finally:
-        chosen.unpersist()
+        if k is not None:
+            chosen.unpersist()
     spark = issues.sparkSession
     written_issues = scan_csv(spark, issues_out)
     written_links = scan_csv(spark, links_out)
     return {
+        "collection_counts": collection_counts(docs, k, min_links),
         "issue_type_counts": value_counts(written_issues, "type"),
         "issue_status_counts": value_counts(written_issues, "status"),
         "link_type_top10": value_counts(written_links, "link_type", limit=10),

@@ -38,8 +38,10 @@ def selected_link_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_all_qualifying(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with at least 3 links, flattened, with collection and doc_id."""
-    return extract(issue_docs(spark, root), k=None).issues
+    """Run the extract without a limit; the issue export, with collection and doc_id, read back."""
+    out = new_run_dir(spark, "extract-all")
+    run_extract_job(issue_docs(spark, root), f"{out}/issues", f"{out}/links", k=None, keep_ids=True)
+    return scan_csv(spark, f"{out}/issues", schema=f"collection STRING, doc_id STRING, {EXPORT_SCHEMA}")
 
 
 def flatten_issues(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ def duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _blocking_groups(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    blocks = lk.blocks_edges(_edges(spark, root))
+    blocks = lk.blocks_edges(_edges(spark, root)).checkpoint()
     vertices = blocks.select(F.col("src").alias("key")).unionByName(
         blocks.select(F.col("dst").alias("key"))).distinct()
     return blocks, gr.strongly_connected(vertices, blocks)

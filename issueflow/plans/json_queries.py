@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from issueflow.functions import variant as V
 from issueflow.functions.fields import EXPORT_SCHEMA
-from issueflow.operators.selection import MIN_LINKS, TOP_K
+from issueflow.operators.selection import MIN_LINKS, TOP_K, dedupe_documents, document_link_counts
 from issueflow.plans import extract_json as J
 from issueflow.session import new_run_dir
 from issueflow.sources import documents as D
@@ -25,8 +25,11 @@ def scan_json_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Lines that are not documents or whose link field is not countable, with the reason."""
-    return D.quarantine(issue_json(spark, root))
+    """Set aside lines that are no documents or whose links cannot be counted; the stored table."""
+    out = new_run_dir(spark, "quarantine")
+    rejected = D.quarantine(issue_json(spark, root))
+    rejected.write.parquet(out)
+    return spark.read.schema(rejected.schema).parquet(out)
 
 
 def filter_has_links(spark: SparkSession, root: str) -> DataFrame:
@@ -105,10 +108,7 @@ def json_link_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def union_collections(spark: SparkSession, root: str) -> DataFrame:
     """Documents of both sources in one frame, with their link counts."""
-    typed = issue_docs(spark, root).select(
-        "doc_id", "collection", "key",
-        F.coalesce(F.array_size("fields.issuelinks"), F.lit(0)).cast("bigint").alias("link_count"),
-    ).dropDuplicates(["doc_id"]).withColumn("source", F.lit("typed"))
+    typed = dedupe_documents(document_link_counts(issue_docs(spark, root))).withColumn("source", F.lit("typed"))
     raw = _documents(spark, root).select(
         F.lit("json").alias("source"), "collection", "doc_id", "key",
         V.link_count(F.col("doc")).alias("link_count"))
@@ -124,10 +124,7 @@ def discover_collections(spark: SparkSession, root: str) -> DataFrame:
 def collection_counts(spark: SparkSession, root: str, k: int = TOP_K,
                       min_links: int = MIN_LINKS) -> DataFrame:
     """Per collection, how many documents the per-collection cut keeps (at most k)."""
-    typed = issue_docs(spark, root).select(
-        "collection", "doc_id",
-        F.coalesce(F.array_size("fields.issuelinks"), F.lit(0)).alias("link_count"),
-    ).where(F.col("link_count") >= min_links)
+    typed = document_link_counts(issue_docs(spark, root)).where(F.col("link_count") >= min_links)
     typed_counts = typed.groupBy("collection").agg(F.count_distinct("doc_id").alias("n"))
     raw_counts = (J.qualifying_json_documents(issue_json(spark, root), min_links)
                   .groupBy("collection").agg(F.count(F.lit(1)).alias("n")))

@@ -1,4 +1,4 @@
-"""The reference examples and edge cases of flattening, typing, CSV exchange and the run."""
+"""Examples and edge cases of flattening, typing, CSV exchange and the run."""
 
 import json
 import os
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from issueflow.operators import conform as cf
 from issueflow.operators.flatten import flatten_issues
 from issueflow.plans import load as ld
+from issueflow.plans.extract import run_extract_job
 from issueflow.plans.extract_json import flatten_json
 from issueflow.sources import catalog as cat
 from issueflow.sources.csv import export_csv, scan_csv
@@ -139,6 +140,27 @@ def test_csv_round_trip_is_byte_identical(spark):
     assert scan_csv(spark, f"{out}/x").count() == 2
 
 
+def test_extract_reports_and_exports(spark, data_root):
+    docs = issue_docs(spark, f"{data_root}/odd")
+    out = tempfile.mkdtemp(prefix="extract-", dir="/tmp")
+    qualifying, collections, edges = {}, set(), set()
+    for d in docs.select("doc_id", "collection", "key", "fields.issuelinks").collect():
+        collections.add(d["collection"])
+        if len(d["issuelinks"] or []) < 3:
+            continue
+        qualifying[d["doc_id"]] = d["collection"]
+        edges |= {(d["key"] or "", link[side]["key"] or "", side) for link in d["issuelinks"] if link
+                  for side in ("outwardIssue", "inwardIssue") if link[side]}
+    for k in (5, None):
+        reports = run_extract_job(docs, f"{out}/issues", f"{out}/links", k=k, keep_ids=True)
+        counts = {r["collection"]: r["issues"] for r in reports["collection_counts"].collect()}
+        of_all = {c: list(qualifying.values()).count(c) for c in collections}
+        assert counts == {c: min(n, k or n) for c, n in of_all.items()}
+    assert {r["doc_id"] for r in scan_csv(spark, f"{out}/issues").collect()} == set(qualifying)
+    written = {(r["from_key"], r["to_key"], r["direction"] + "Issue") for r in scan_csv(spark, f"{out}/links").collect()}
+    assert written == edges
+
+
 def _etl_paths():
     out = tempfile.mkdtemp(prefix="etl-", dir="/tmp")
     return f"{out}/issues", f"{out}/links", f"{out}/tables"

@@ -15,7 +15,7 @@ from issueflow.sources.documents import parse_lines
 def test_lines_with_more_than_an_object_are_not_documents(spark):
     lines = {'{"key":"B"}': True, ' {"a":[1,{"b":2}]} ': True, '{"key":"B"}{"key":"B2"}': False,
              '{"key":"B"} trailing': False, '{"key":"B"},{"key":"B2"}': False, '{"a":1},"x":{"b":2}': False,
-             "[1]": False, "": False, '{"key":': False}
+             '{"key":"A","key":"B"}': True, "[1]": False, "": False, '{"key":': False}
     df = spark.createDataFrame([("c", line) for line in lines], "collection string, line string")
     got = {r["line"]: r["ok"] for r in parse_lines(df).select("line", F.col("doc").isNotNull().alias("ok")).collect()}
     assert got == lines
