@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from issueflow.functions.times import epoch_seconds
+
 BLOCKS = "blocks"
 IS_BLOCKED_BY = "is blocked by"
 DUPLICATE_TYPES = ("duplicates", "is duplicated by")
@@ -113,3 +115,19 @@ def link_vertices(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.col("from_key").alias("key")).unionByName(
         edges.select(F.col("to_key").alias("key")))
     return ends.where(F.col("key") != "").distinct()
+
+
+def links_created_by_month(docs: DataFrame, history: DataFrame) -> DataFrame:
+    """(month, link_type, links): distinct links by the UTC month of their earliest readable creation time.
+
+    A link is an id among the documents' link elements. ``history`` has link_id
+    and created, as time text. Links without a readable time have month NULL.
+    """
+    links = docs.select(F.explode("fields.issuelinks").alias("l")).select(
+        F.col("l.id").alias("link_id"), F.col("l.type.name").alias("link_type")).where(
+        F.col("link_id").isNotNull()).distinct()
+    first = history.select("link_id", epoch_seconds(F.col("created")).alias("at")).groupBy("link_id").agg(
+        F.min("at").alias("at"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("at") / 86400).cast("int"))
+    return links.join(first, "link_id", "left").groupBy(
+        F.date_format(day, "yyyy-MM").alias("month"), "link_type").agg(F.count(F.lit(1)).alias("links"))

@@ -17,7 +17,7 @@ from issueflow.operators import profile as pf
 from issueflow.operators import selection as sel
 from issueflow.operators.similarity import similar_pairs
 from issueflow.plans import extract_queries as ex
-from issueflow.sources.tables import issue_docs
+from issueflow.sources.tables import issue_docs, read_table
 
 # The issue looked up by default: the umbrella issue many links point at.
 LOOKUP_KEY = "NEXUS-1"
@@ -75,6 +75,11 @@ def resolution_days_by_project(spark: SparkSession, root: str) -> DataFrame:
     return pf.resolution_days(ex.flatten_issues(spark, root))
 
 
+def link_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Links created per month and link type."""
+    return lk.links_created_by_month(issue_docs(spark, root), read_table(spark, root, "link_history"))
+
+
 def cross_collection_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys found in more than one collection."""
     return pf.keys_in_several_collections(_documents(spark, root))

@@ -1,5 +1,6 @@
 import pytest
 
+from issueflow.operators.links import links_created_by_month
 from issueflow.plans import link_queries as lq
 from tests.conftest import assert_same_rows, duck
 
@@ -109,3 +110,19 @@ def test_similar_summary_pairs_against_all_pairs(spark, data_root, scale):
     strong = [p for p, s in exact.items() if s >= 0.8]
     found = sum(1 for p in strong if p in got)
     assert found >= 0.95 * len(strong)
+
+
+def test_links_created_by_month(spark, data_root):
+    # made-up link elements and creation times
+    docs = spark.sql("""SELECT struct(array(
+        named_struct('id', '1', 'type', named_struct('name', 'Blocks')),
+        named_struct('id', '1', 'type', named_struct('name', 'Blocks')),
+        named_struct('id', '2', 'type', named_struct('name', 'Blocks')),
+        named_struct('id', '3', 'type', named_struct('name', CAST(NULL AS STRING))),
+        named_struct('id', CAST(NULL AS STRING), 'type', named_struct('name', 'Blocks'))) AS issuelinks) AS fields""")
+    history = spark.createDataFrame(
+        [("1", "2020-03-01T00:30:00.000+0100"), ("1", "2020-03-02"), ("2", "2020-02-30"), ("2", None),
+         ("3", "2019-12-31 23:59:59"), ("9", "2019-01-01")], "link_id string, created string")
+    got = {tuple(r) for r in links_created_by_month(docs, history).collect()}
+    assert got == {("2020-02", "Blocks", 1), (None, "Blocks", 1), ("2019-12", None, 1)}
+    assert lq.link_churn_by_month(spark, f"{data_root}/odd").count() > 0
