@@ -145,6 +145,16 @@ def test_benchmark_items_and_repeated_passages(spark, texts):
     assert cut[1]["n_removed"] == 0 and cut[2]["n_removed"] > 0 and cut[3]["text"] is None
 
 
+def test_repeated_passage_without_marks_goes(spark, texts):
+    passage = " ".join(f"word{i} of" if i % 2 else f"word{i}" for i in range(60))  # made up
+    rows = [(1, f"First one. {passage} ends"), (2, f"Another start here\n{passage} goes on.")]
+    got = line_chunks.remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    cut = {r["doc_id"]: r for r in got}
+    assert cut[1]["text"] == rows[0][1] and cut[2]["n_removed"] == 1
+    assert cut[2]["text"].startswith("Another start here") and cut[2]["text"].endswith("goes on.")
+    assert len(cut[2]["text"].split()) < 15
+
+
 def test_toxicity_of_held_out_texts(spark, texts):
     rng = random.Random(2)
     clean = texts[5].split()
