@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from issueflow.llm import (
     byte_bpe,
     captures,
@@ -155,6 +156,13 @@ def test_repeated_passage_without_marks_goes(spark, texts):
     assert len(cut[2]["text"].split()) < 15
 
 
+def test_exact_copies_go_whole(spark, texts):
+    rows = [(1, texts[4]), (2, texts[4]), (3, "Short, but whole."), (4, "Short, but whole."), (5, ""), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: texts[4], 3: "Short, but whole.", 5: "", 6: None}
+
+
 def test_toxicity_of_held_out_texts(spark, texts):
     rng = random.Random(2)
     clean = texts[5].split()
