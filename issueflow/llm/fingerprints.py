@@ -18,23 +18,29 @@ from pyspark.sql import DataFrame
 from issueflow.llm.texts import map_texts, shingles
 
 SHINGLE_WORDS = 5
-#: One shingle hash in so many is kept.
-SCALE = 8
+#: One shingle hash in so many is kept: enough of them also in texts of few words.
+SCALE = 2
+#: Leading bytes of a hash that a fingerprint holds. Chance matches stay rare in
+#: collections of up to about a billion shingles.
+HASH_BYTES = 5
+_DROPPED = np.uint64(64 - 8 * HASH_BYTES)
 
 
 def fingerprint(text: str, words: int = SHINGLE_WORDS, scale: int = SCALE) -> str:
-    """The text's digest, then its kept shingle hashes in ascending order, as hexadecimal.
+    """The text's digest, then the start of its kept shingle hashes in ascending order, as hexadecimal.
 
     The digest tells texts apart that are too short to keep a hash.
     """
     h = shingles(text, words)
     kept = h[h < np.uint64((1 << 64) // scale)]
-    return xxhash.xxh3_64_hexdigest(text.encode("utf-8", "surrogatepass")) + ":" + kept.astype(">u8").tobytes().hex()
+    kept = np.unique(kept >> _DROPPED).astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - HASH_BYTES:]
+    return xxhash.xxh3_64_hexdigest(text.encode("utf-8", "surrogatepass")) + ":" + kept.tobytes().hex()
 
 
 def hashes(print_: str) -> np.ndarray:
-    """The kept hashes of a fingerprint."""
-    return np.frombuffer(bytes.fromhex(print_.partition(":")[2]), ">u8").astype(np.uint64)
+    """The kept hashes of a fingerprint, as far as it holds them."""
+    held = np.frombuffer(bytes.fromhex(print_.partition(":")[2]), np.uint8).reshape(-1, HASH_BYTES)
+    return np.pad(held, ((0, 0), (8 - HASH_BYTES, 0))).view(">u8").ravel().astype(np.uint64)
 
 
 def merge(prints: Iterable[str]) -> np.ndarray:

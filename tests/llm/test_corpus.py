@@ -98,6 +98,16 @@ def test_fingerprints_estimate_containment(texts):
     assert fingerprints.likeness("a:", "b:") == 0.0
 
 
+def test_short_texts_are_recognised_after_an_edit():
+    rng = random.Random(5)
+    known = 0
+    for _ in range(200):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(20)]
+        edited = [*words[:12], "changed", *words[13:]]
+        known += fingerprints.likeness(*(fingerprints.fingerprint(" ".join(w)) for w in (words, edited))) > 0
+    assert known >= 195
+
+
 def test_trie_finds_its_pairs():
     rng = np.random.default_rng(1)
     keys = np.unique(rng.integers(0, 1 << 40, 5000).astype(np.uint64))
