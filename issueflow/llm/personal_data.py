@@ -41,12 +41,12 @@ def _card(value: Column) -> Column:
 # keep the search linear in texts with very long runs.
 KINDS = [
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-         signs=("@",)),
-    Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}", _small_parts),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _card),
+         signs=("@",), led=True),
+    Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}", _small_parts, led=True),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _card, led=True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
-         lambda v: F.char_length(_digits(v)).between(9, 15), ("+",)),
-    # a word and the token with a digit after it
+         lambda v: F.char_length(_digits(v)).between(9, 15), ("+",), led=True),
+    # a word and the token with a digit after it, which may be an identifier of no known form
     Kind("context", r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]++\x20[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]{5,}+"),
 ]
 BASE = 4
@@ -84,13 +84,15 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     context = found.where(F.col("kind") == BASE).select(
         "row", "_id", "kind", "end", F.get(parts, 0).alias("pattern"), F.get(parts, 1).alias("token")).withColumn(
         "start", F.col("end") - F.char_length("token")).drop("kind")
-    forms = found.where(F.col("kind") < BASE).select("row", "kind", F.col("start").alias("from"), F.col("end").alias("to"))
-    overlapping = context.join(forms, "row", "left").groupBy("row", "_id", "pattern", "token", "start", "end").agg(
-        F.max(F.when((F.col("from") < F.col("end")) & (F.col("to") > F.col("start")), F.col("kind"))).alias("kind"))
-    overlapping = stored(overlapping, "personal-data-context")
-    trusted = _bootstrapped(overlapping)
-    added = overlapping.where("kind is null").join(trusted, "pattern").select(
-        "row", "_id", F.lit(BASE).alias("kind"), "start", "end")
+    forms = found.where(F.col("kind") < BASE)
+    ranges = forms.select(F.col("row").alias("in"), F.col("start").alias("from"), F.col("end").alias("to"))
+    unknown = stored(context.join(
+        ranges, (F.col("row") == F.col("in")) & (F.col("from") < F.col("end")) & (F.col("to") > F.col("start")),
+        "left_anti"), "personal-data-context")
+    # known forms lead to their word from their own start, also where they contain spaces
+    seeds = forms.where("before is not null").select(F.col("before").alias("pattern"), F.col("value").alias("token"), "kind")
+    trusted = _bootstrapped(seeds.unionByName(unknown.select("pattern", "token", F.lit(None).cast("int").alias("kind"))))
+    added = unknown.join(trusted, "pattern").select("row", "_id", F.lit(BASE).alias("kind"), "start", "end")
     rows = found.select("row", "_id", F.when(F.col("kind") < BASE, F.col("kind")).alias("kind"), "start", "end")
     names = [k.name for k in KINDS]
     return spans.summary(rows.unionByName(added), names, BASE, ["_id"]).withColumnRenamed("_id", doc_id)

@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Kind:
-    """A named pattern. ``signs``: strings of which a matching text has at least one."""
+    """A named pattern. ``signs``: strings of which a matching text has at least one.
+
+    ``led``: the word before each match is wanted too.
+    """
 
     name: str
     pattern: str
     keep: Callable[[Column], Column] = lambda value: F.lit(True)
     signs: tuple[str, ...] = ()
+    led: bool = False
+
+
+def _word_before(gap: Column) -> Column:
+    """The last word without digits of what precedes a match; signs such as a bracket may stand between."""
+    return F.nullif(F.regexp_extract(
+        F.substring_index(gap, " ", -2), r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D0-9]++)\x20[^\x20\x09-\x0D0-9]*+$", 1), F.lit(""))
 
 
 def _pieces(text: Column, number: int, kind: Kind) -> Column:
@@ -30,7 +40,8 @@ def _pieces(text: Column, number: int, kind: Kind) -> Column:
     piece = F.transform(
         F.arrays_zip(matches.alias("value"), between.alias("gap")),
         lambda z, i: F.struct(F.lit(number).alias("kind"), i.alias("i"),
-                              F.char_length(z["gap"]).alias("gap"), z["value"].alias("value")))
+                              F.char_length(z["gap"]).alias("gap"), z["value"].alias("value"),
+                              (_word_before(z["gap"]) if kind.led else F.lit(None).cast("string")).alias("before")))
     found = F.filter(piece, lambda p: p["value"].isNotNull())
     likely = F.lit(True)
     if kind.signs:
@@ -41,7 +52,7 @@ def _pieces(text: Column, number: int, kind: Kind) -> Column:
 
 
 def find(docs: DataFrame, text: str, carry: list[str], kinds: list[Kind]) -> DataFrame:
-    """(row, *carry, kind, start, end, value): the kept matches of each row's whole text.
+    """(row, *carry, kind, start, end, value, before): the kept matches of each row's whole text.
 
     Matches of a kind are the leftmost ones that do not overlap; one that
     ``keep`` rejects is dropped after the search. ``kind`` is the number of the
@@ -62,7 +73,7 @@ def find(docs: DataFrame, text: str, carry: list[str], kinds: list[Kind]) -> Dat
         kept = kept | ((F.col("kind") == n) & k.keep(F.col("value")))
     kept = F.coalesce(kept, F.lit(False))
     return placed.select("row", *carry, *[F.when(kept, F.col(c)).alias(c)
-                                          for c in ("kind", "start", "end", "value")])
+                                          for c in ("kind", "start", "end", "value", "before")])
 
 
 def as_text(spans: Column, names: list[str]) -> Column:

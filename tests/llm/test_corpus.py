@@ -143,6 +143,14 @@ def test_secrets_and_personal_data(spark):
     assert found[4]["spans"].startswith("email:5:25,ip:27:35,phone:50:67") and found[4]["n_card"] == 1
 
 
+def test_words_before_spaced_phone_numbers_are_trusted(spark):
+    # made-up numbers; the last one has no known form
+    rows = [(i, f"please call +1 (017) 555-77{i:02d} now") for i in range(12)] + [(12, "please call 017/555/7799 now")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = {r["doc_id"]: r["spans"] for r in found}
+    assert spans[0] == "phone:12:29" and spans[12] == "context:12:24"
+
+
 def test_benchmark_items_and_repeated_passages(spark, texts):
     item = "a few words, that form a test item. Nobody else would put them, in this order at all."
     rows = [(1, texts[4] + " " + item), (2, item), (3, texts[5]), (4, None), (5, texts[3] + " " + item + " Then more.")]
