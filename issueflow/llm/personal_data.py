@@ -4,8 +4,8 @@ Addresses, numbers and cards of known forms serve as seeds. The word before a
 seed is a pattern. A pattern is trusted in the share of the different
 identifiers after it that are known to be of one kind; trusted patterns make
 unknown identifiers after them known, which in turn back further patterns.
-Some rounds of that over the graph of patterns and identifiers extend the
-known forms to those that only their context gives away.
+That goes on over the graph of patterns and identifiers until nothing is added,
+and extends the known forms to those that only their context gives away.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from issueflow.llm import spans
 from issueflow.llm.spans import Kind
 from issueflow.llm.texts import stored
 
-ROUNDS = 3
 #: A pattern needs so many different known identifiers of a kind, and so large a share of them.
 LEAST_SUPPORT = 5
 LEAST_TRUST = 0.8
@@ -54,20 +53,21 @@ BASE = 4
 
 def _bootstrapped(seen: DataFrame) -> DataFrame:
     """Patterns (pattern, best) that can be trusted, from (pattern, token, kind) with known kinds."""
-    edges = stored(seen.groupBy("pattern", "token").agg(F.max("kind").alias("kind")), "identifier-patterns")
-    known = edges
-    for _ in range(ROUNDS):
+    known = stored(seen.groupBy("pattern", "token").agg(F.max("kind").alias("kind")), "identifier-patterns")
+    while True:
         by_kind = known.groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("n"))
-        trusted = by_kind.groupBy("pattern").agg(
+        trusted = stored(by_kind.groupBy("pattern").agg(
             F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("most"),
             F.sum("n").alias("all")).where(
             (F.col("most.n") >= LEAST_SUPPORT) & (F.col("most.n") >= LEAST_TRUST * F.col("all"))).select(
-            "pattern", F.col("most.kind").alias("best"))
-        by_token = edges.where("kind is null").join(trusted, "pattern").groupBy("token").agg(
-            F.max("best").alias("found"))
-        known = stored(edges.join(by_token, "token", "left").select(
+            "pattern", F.col("most.kind").alias("best")), "trusted-patterns")
+        added = stored(known.where("kind is null").join(trusted, "pattern").groupBy("token").agg(
+            F.max("best").alias("found")), "identifiers-found")
+        if added.isEmpty():
+            return trusted
+        # a kind once given stays, so a trusted pattern stays trusted
+        known = stored(known.join(added, "token", "left").select(
             "pattern", "token", F.coalesce("kind", "found").alias("kind")), "identifier-patterns")
-    return trusted
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

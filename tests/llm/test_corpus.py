@@ -151,6 +151,15 @@ def test_words_before_spaced_phone_numbers_are_trusted(spark):
     assert spans[0] == "phone:12:29" and spans[12] == "context:12:24"
 
 
+def test_trust_follows_chains_to_their_end(spark):
+    # made-up identifiers: each word shares the unknown ones of the word before it
+    ends = [0, 2500, 3100, 3240, 3270, 3276, 3277]
+    rows = [(f"word{k}", f"id{i}", 3 if k == 0 and i < ends[1] else None)
+            for k in range(5) for i in range(ends[k], ends[k + 2])]
+    trusted = personal_data._bootstrapped(spark.createDataFrame(rows, "pattern string, token string, kind int"))
+    assert {r["pattern"] for r in trusted.collect()} == {f"word{k}" for k in range(5)}
+
+
 def test_benchmark_items_and_repeated_passages(spark, texts):
     item = "a few words, that form a test item. Nobody else would put them, in this order at all."
     rows = [(1, texts[4] + " " + item), (2, item), (3, texts[5]), (4, None), (5, texts[3] + " " + item + " Then more.")]
