@@ -50,9 +50,10 @@ def find_secrets(docs: DataFrame, repository: str, owner: str, doc_id: str = "do
     """Secrets of every whole text, with those that belong to one owner told apart.
 
     Returns doc_id; n_assign, n_access, n_hex; base_sha256, a digest of the
-    spans of these kinds; spans, which also has those of kind ``other``; and
+    spans of these kinds; spans, which also has those of kind ``other``;
     n_owned and n_shared, how many of all spans hold a value seen with one owner
-    and with several. A null text counts as empty and has none; a null owner or
+    and with several; and repositories, for each span in turn in how many its
+    value occurs, so that a key copied around by one owner shows. A null text counts as empty and has none; a null owner or
     repository counts as none. Repeated rows get a row each.
     """
     source = docs.select(F.col(doc_id).alias("_id"), F.col(repository).alias("_repository"),
@@ -65,7 +66,9 @@ def find_secrets(docs: DataFrame, repository: str, owner: str, doc_id: str = "do
     kind = F.when((F.col("kind") < BASE) | (F.col("owners") <= 1), F.col("kind"))
     known = known.withColumn("kind", kind)
     names = [k.name for k in KINDS]
+    copies = F.collect_list(F.when(F.col("kind").isNotNull(), F.struct("start", "kind", "end", "repositories")))
     out = spans.summary(known, names, BASE, ["_id"], {
         "n_owned": F.count_if(F.col("kind").isNotNull() & (F.col("owners") <= 1)),
-        "n_shared": F.count_if(F.col("kind").isNotNull() & (F.col("owners") > 1))})
+        "n_shared": F.count_if(F.col("kind").isNotNull() & (F.col("owners") > 1)),
+        "repositories": F.array_join(F.transform(F.array_sort(copies), lambda c: c["repositories"].cast("string")), ",")})
     return out.withColumnRenamed("_id", doc_id)

@@ -143,6 +143,14 @@ def test_secrets_and_personal_data(spark):
     assert found[4]["spans"].startswith("email:5:25,ip:27:35,phone:50:67") and found[4]["n_card"] == 1
 
 
+def test_secrets_copied_by_one_owner_show(spark):
+    key, other = "AKIA" + "Q7" * 8, "AKIA" + "X5" * 8  # made-up credentials
+    rows = [(1, f"{key} {other}", "a/x", "a"), (2, key, "a/y", "a"), (3, key, "a/z", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, repository string, owner string")
+    got = {r["doc_id"]: r for r in secrets.find_secrets(docs, "repository", "owner").collect()}
+    assert got[1]["repositories"] == "3,1" and got[2]["repositories"] == "3" and got[1]["n_owned"] == 2
+
+
 def test_words_before_spaced_phone_numbers_are_trusted(spark):
     # made-up numbers; the last one has no known form
     rows = [(i, f"please call +1 (017) 555-77{i:02d} now") for i in range(12)] + [(12, "please call 017/555/7799 now")]
