@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from issueflow.llm import (
     byte_bpe,
+    collocations,
     decontamination,
     jaccard_join,
     line_chunks,
     lm_scoring,
     personal_data,
     secrets,
+    simhash,
     toxicity,
 )
 from issueflow.sources.tables import read_table
@@ -76,3 +78,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     scores = lm_scoring.score_documents(docs, id_remainder("doc_id", 10) != 0)
     return scores.withColumn("held_out", id_remainder("doc_id", 10) == 0)
+
+
+def cohesive_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most tellingly."""
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents connected by similarity fingerprints that differ in at most two bits."""
+    return simhash.similar_groups(read_table(spark, root, "documents"))
