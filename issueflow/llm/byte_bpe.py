@@ -18,8 +18,9 @@ import gc
 import hashlib
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from issueflow.llm.texts import map_texts
+from issueflow.llm.slices import map_slices
 
 #: How the vocabularies of this kind split text before merging (a public pattern).
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
@@ -35,10 +36,12 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 #: In that pattern a space before another character always starts a piece. Only
 #: texts in which white space follows a space have to be split by the pattern whole.
 LOOSE_SPACE = re.compile(r" (?!\S)")
-MAX_STATES = 200_000
+MAX_STATES = 50_000
 NO_RANK = 1 << 60
-MAX_WORDS = 250_000
+MAX_WORDS = 60_000
 MAX_WORD_LENGTH = 64
+#: Tokens that a finished text is decoded by in turn.
+DECODED_AT_ONCE = 4096
 MAX_VOCABULARY_BYTES = 64 << 20
 
 
@@ -101,6 +104,8 @@ class Transducer:
 
     def forget(self) -> None:
         """Drop all states and what belongs to them; they are built again when needed."""
+        for state in getattr(self, "states", {}).values():
+            state.next.clear()  # states lead to each other in circles, which would keep them in memory
         self.states: dict[tuple[bytes, tuple[int, ...]], State] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.start = State(b"", (), (0,), ())
@@ -259,14 +264,14 @@ class Transducer:
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
-        """Text while ids arrive: a character is given out once its last byte is there.
+    def decode_stream(self, ids: Iterable[int], step: int = 1) -> Iterator[str]:
+        """Text while ids arrive, ``step`` at a time: a character is given out once its last byte is there.
 
         Bytes that are no UTF-8 become U+FFFD.
         """
-        machine = codecs.getincrementaldecoder("utf-8")("replace")
-        for token in ids:
-            if text := machine.decode(self.tokens[token]):
+        machine, ids = codecs.getincrementaldecoder("utf-8")("replace"), iter(ids)
+        while some := list(islice(ids, step)):
+            if text := machine.decode(self.decode_bytes(some)):
                 yield text
         if rest := machine.decode(b"", True):
             yield rest
@@ -313,38 +318,45 @@ def encode_documents(docs: DataFrame, path: str, doc_id: str = "doc_id",
     """
     lines = _vocabulary(docs, path)
 
-    def compute(texts: list[str]) -> list[pa.Array]:
+    def compute(part: pa.RecordBatch, texts: list[bytes]) -> list:
         encode = transducer(lines.value).encode
         with collector_paused():
-            ids = [encode(t) for t in texts]
-        return [pa.array([len(i) for i in ids], pa.int64()), pa.array(ids, pa.list_(pa.int32()))]
+            ids = [encode(t.decode()) for t in texts]
+        n = np.fromiter(map(len, ids), np.int64, len(ids))
+        ends = np.concatenate([[0], np.cumsum(n)]).astype(np.int32)
+        return [part.column("id"), n, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids), pa.int32()))]
 
-    return map_texts(docs, text, [doc_id], compute, "n_tokens long, token_ids array<int>")
+    return _mapped(docs, doc_id, text, compute, "n_tokens long, token_ids array<int>")
+
+
+def _mapped(docs: DataFrame, doc_id: str, text: str, compute: Callable[..., list], schema: str) -> DataFrame:
+    source = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"))
+    return map_slices(source, "text", compute, f"id {dict(source.dtypes)['id']}, {schema}").withColumnRenamed("id", doc_id)
 
 
 def round_trip_digests(docs: DataFrame, path: str, doc_id: str = "doc_id",
                        text: str = "text") -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): each text encoded and decoded again.
 
-    The digests are of the decimal ids joined by commas and of the decoded
-    bytes, for comparison with other encoders. Nulls count as empty texts.
+    The digests are of the decimal ids joined by commas and of the text that
+    comes out of streamed decoding, for comparison with other encoders. Nulls
+    count as empty texts.
     """
     lines = _vocabulary(docs, path)
 
     def digest(data: bytes) -> str:
         return hashlib.sha256(data).hexdigest()
 
-    def compute(texts: list[str]) -> list[pa.Array]:
+    def compute(part: pa.RecordBatch, texts: list[bytes]) -> list:
         machine = transducer(lines.value)
         counts, ids_digests, decoded = [], [], []
         with collector_paused():
             for t in texts:
-                ids = machine.encode(t).tolist()
+                ids = machine.encode(t.decode()).tolist()
                 counts.append(len(ids))
                 ids_digests.append(digest(",".join(map(machine.names.__getitem__, ids)).encode()))
-                decoded.append(digest(machine.decode_bytes(ids)))
-        return [pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()),
+                decoded.append(digest("".join(machine.decode_stream(ids, DECODED_AT_ONCE)).encode()))
+        return [part.column("id"), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()),
                 pa.array(decoded, pa.string())]
 
-    return map_texts(docs, text, [doc_id], compute,
-                     "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _mapped(docs, doc_id, text, compute, "n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -75,7 +75,7 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
         found, n = np.unique(pair[both], return_counts=True)
         return [found.view(np.int64), n.astype(np.int64)]
 
-    counted = map_slices(docs, "text", count, "pair long, n long", 8 << 20)
+    counted = map_slices(docs, "text", count, "pair long, n long")
     often = counted.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     bit = f"pmod(pair, {PAIR_BITS})"
     words = often.groupBy(F.expr(f"shiftright({bit}, 6)").alias("place")).agg(
@@ -115,7 +115,7 @@ def longest_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
         return [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
                 size[first].astype(np.int32), n.astype(np.int64)]
 
-    return map_slices(docs, "text", count, "lang string, phrase string, words int, n long", 8 << 20)
+    return map_slices(docs, "text", count, "lang string, phrase string, words int, n long")
 
 
 def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:

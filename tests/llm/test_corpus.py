@@ -88,7 +88,32 @@ def test_bpe_round_trip_equals_plain_merging(seed):
         want = [i for piece in machine.find(text) for i in merged(piece.encode(), machine.ranks)]
         ids = machine.encode(text).tolist()
         assert ids == want and machine.decode_bytes(ids) == text.encode()
-        assert "".join(machine.decode_stream(ids)) == text
+        assert "".join(machine.decode_stream(ids)) == "".join(machine.decode_stream(ids, 7)) == text
+
+
+def test_documents_are_encoded_and_decoded(spark, docs, texts, tmp_path):
+    vocabulary = tmp_path / "vocabulary"
+    pieces = [bytes([i]) for i in range(256)] + [b"ka", b" ka", b"na", b"kana", b" kana"]
+    vocabulary.write_bytes(b"\n".join(base64.b64encode(p) + b" %d" % i for i, p in enumerate(pieces)))
+    machine = byte_bpe.transducer(vocabulary.read_bytes())
+    encoded = {r["doc_id"]: r for r in byte_bpe.encode_documents(docs, str(vocabulary)).collect()}
+    digests = {r["doc_id"]: r for r in byte_bpe.round_trip_digests(docs, str(vocabulary)).collect()}
+    assert set(encoded) == set(digests) == set(texts)
+    for i, t in texts.items():
+        ids = [k for piece in machine.find(t or "") for k in merged(piece.encode(), machine.ranks)]
+        assert encoded[i]["token_ids"] == ids and encoded[i]["n_tokens"] == digests[i]["n_tokens"] == len(ids)
+        assert digests[i]["ids_sha256"] == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert digests[i]["decoded_sha256"] == hashlib.sha256((t or "").encode()).hexdigest()
+    assert byte_bpe.encode_documents(docs.limit(0), str(vocabulary)).count() == 0
+
+
+def test_forgetting_states_changes_nothing(monkeypatch):
+    pieces = [bytes([i]) for i in range(256)] + [b"th", b"the", b"er", b"ther"]
+    machine = byte_bpe.Transducer({p: i for i, p in enumerate(pieces)})
+    monkeypatch.setattr(byte_bpe, "MAX_STATES", 3)
+    monkeypatch.setattr(byte_bpe, "MAX_WORDS", 2)
+    text = " ".join("ther there the rather other".split() * 3)
+    assert machine.encode(text).tolist() == [i for p in machine.find(text) for i in merged(p.encode(), machine.ranks)]
 
 
 def test_fingerprints_estimate_containment(texts):
