@@ -32,9 +32,13 @@ LINKS_PATH = "$.fields.issuelinks"
 _NUMBER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 
-def node(doc: Column, path: str) -> Column:
-    """The value at ``path`` as a variant; SQL NULL when the path is absent."""
-    return F.try_variant_get(doc, path, "variant")
+def node(doc: Column, path: str, nulls: bool = True) -> Column:
+    """The value at ``path`` as a variant; SQL NULL when the path is absent.
+
+    Without ``nulls`` a JSON null counts as absent too.
+    """
+    value = F.try_variant_get(doc, path, "variant")
+    return value if nulls else F.when(~is_json_null(value), value)
 
 
 def present(doc: Column, path: str) -> Column:
@@ -56,9 +60,9 @@ def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def text_or_default(doc: Column, path: str, default: str = DEFAULT_TEXT) -> Column:
+def text_or_default(doc: Column, path: str, default: str = DEFAULT_TEXT, nulls: bool = True) -> Column:
     """The text at ``path``; ``default`` if absent; NULL if a JSON null."""
-    value = node(doc, path)
+    value = node(doc, path, nulls)
     return F.when(value.isNull(), F.lit(default)).otherwise(as_text(value))
 
 
@@ -94,14 +98,14 @@ def link_count(doc: Column) -> Column:
             .cast("bigint"))
 
 
-def timestamp_text(doc: Column, path: str) -> Column:
+def timestamp_text(doc: Column, path: str, nulls: bool = True) -> Column:
     """A time value as text, without parsing strings.
 
     Absent gives '', a JSON null the text 'None', a string itself. An object
     ``{"$date": T}`` with ISO-8601 UTC text T gives 'YYYY-MM-DD HH:MM:SS', plus
     '.ffffff' only when the fraction is not zero.
     """
-    value = node(doc, path)
+    value = node(doc, path, nulls)
     date_text = F.try_variant_get(value, "$['$date']", "string")
     pattern = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d+))?"
     day = F.regexp_extract(date_text, pattern, 1)
@@ -123,13 +127,13 @@ def is_number(value: Column) -> Column:
 
 
 def story_points(doc: Column, primary: str = "$.fields.story_points",
-                 fallback: str = "$.fields.customfield_10016") -> Column:
+                 fallback: str = "$.fields.customfield_10016", nulls: bool = True) -> Column:
     """Story points from the first present of two fields, as DOUBLE.
 
     The first field is used whenever its key exists, even holding null. Null,
     0, false and any value that is not a JSON number give 0.0.
     """
-    first = node(doc, primary)
+    first = node(doc, primary, nulls)
     chosen = F.when(first.isNotNull(), first).otherwise(node(doc, fallback))
     number = F.try_variant_get(chosen, "$", "double")
     return F.when(is_number(chosen), F.coalesce(number, F.lit(0.0))).otherwise(F.lit(0.0)) + F.lit(0.0)
@@ -143,45 +147,50 @@ def description_text(doc: Column, chars: int = DESCRIPTION_CHARS,
     return F.substring(F.coalesce(text, F.lit(DEFAULT_TEXT)), 1, chars)
 
 
-def export_columns(doc: Column, description_chars: int = DESCRIPTION_CHARS) -> list[Column]:
-    """The 15 issue export columns of a raw JSON document, in export order."""
+def export_columns(doc: Column, description_chars: int = DESCRIPTION_CHARS, nulls: bool = True) -> list[Column]:
+    """The 15 issue export columns of a raw JSON document, in export order.
+
+    Without ``nulls`` a field that holds null is filled like an absent one.
+    """
+    text = {
+        "key": (KEY_PATH, DEFAULT_TEXT),
+        "summary": ("$.fields.summary", DEFAULT_TEXT),
+        "type": ("$.fields.issuetype.name", DEFAULT_TEXT),
+        "status": ("$.fields.status.name", DEFAULT_TEXT),
+        "priority": ("$.fields.priority.name", DEFAULT_TEXT),
+        "project": ("$.fields.project.key", DEFAULT_TEXT),
+        "project_name": ("$.fields.project.name", DEFAULT_TEXT),
+        "assignee": ("$.fields.assignee.displayName", DEFAULT_ASSIGNEE),
+        "reporter": ("$.fields.reporter.displayName", DEFAULT_REPORTER),
+    }
     return [
-        text_or_default(doc, KEY_PATH).alias("key"),
-        text_or_default(doc, "$.fields.summary").alias("summary"),
-        text_or_default(doc, "$.fields.issuetype.name").alias("type"),
-        text_or_default(doc, "$.fields.status.name").alias("status"),
-        text_or_default(doc, "$.fields.priority.name").alias("priority"),
-        text_or_default(doc, "$.fields.project.key").alias("project"),
-        text_or_default(doc, "$.fields.project.name").alias("project_name"),
-        text_or_default(doc, "$.fields.assignee.displayName", DEFAULT_ASSIGNEE).alias("assignee"),
-        text_or_default(doc, "$.fields.reporter.displayName", DEFAULT_REPORTER).alias("reporter"),
-        timestamp_text(doc, "$.fields.created").alias("created"),
-        timestamp_text(doc, "$.fields.updated").alias("updated"),
-        timestamp_text(doc, "$.fields.resolutiondate").alias("resolved"),
-        story_points(doc).alias("story_points"),
+        *[text_or_default(doc, path, default, nulls).alias(name) for name, (path, default) in text.items()],
+        timestamp_text(doc, "$.fields.created", nulls).alias("created"),
+        timestamp_text(doc, "$.fields.updated", nulls).alias("updated"),
+        timestamp_text(doc, "$.fields.resolutiondate", nulls).alias("resolved"),
+        story_points(doc, nulls=nulls).alias("story_points"),
         F.coalesce(link_count(doc), F.lit(0).cast("bigint")).alias("link_count"),
         description_text(doc, description_chars).alias("description"),
     ]
 
 
-def link_edges(doc: Column) -> Column:
+def link_edges(doc: Column, nulls: bool = True) -> Column:
     """Array of the directed link rows of a raw document, for use with ``inline``.
 
     A null element gives nothing. A side that is present and not null gives a
     row; its target key is '' if absent and NULL if null; its link type is
     ``type.outward`` / ``type.inward`` when ``type`` is an object holding that
-    key (a null stays NULL), else 'relates to'.
+    key (a null stays NULL), else 'relates to'. Without ``nulls`` null fields
+    count as absent.
     """
-    from_key = text_or_default(doc, KEY_PATH)
+    from_key = text_or_default(doc, KEY_PATH, nulls=nulls)
 
     def side(el: Column, issue: str, type_field: str, direction: str) -> Column:
         target = node(el, f"$.{issue}")
-        type_value = node(el, f"$.type.{type_field}")
         row = F.struct(
             from_key.alias("from_key"),
-            text_or_default(target, "$.key").alias("to_key"),
-            F.when(type_value.isNull(), F.lit(DEFAULT_LINK_TYPE))
-             .otherwise(as_text(type_value)).alias("link_type"),
+            text_or_default(target, "$.key", nulls=nulls).alias("to_key"),
+            text_or_default(el, f"$.type.{type_field}", DEFAULT_LINK_TYPE, nulls).alias("link_type"),
             F.lit(direction).alias("direction"),
         )
         return F.when(target.isNotNull() & ~is_json_null(target), row)

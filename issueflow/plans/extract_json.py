@@ -8,15 +8,19 @@ set aside in a quarantine table instead of failing the run.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issueflow.functions import variant as V
 from issueflow.functions.fields import LINK_COLUMNS
-from issueflow.operators.selection import MIN_LINKS, TOP_K
+from issueflow.operators.reports import row_counts, value_counts
+from issueflow.operators.selection import MIN_LINKS, TOP_K, top_k_per_collection
+from issueflow.session import new_run_dir
 from issueflow.sources import documents as D
-from issueflow.sources.csv import export_csv
+from issueflow.sources.csv import export_csv, scan_csv
+
+# Number of rows of the link type report.
+LINK_TYPE_ROWS = 10
 
 
 def counted_documents(lines: DataFrame) -> DataFrame:
@@ -65,16 +69,70 @@ def json_link_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.inline(V.link_edges(F.col("doc")))).select(*LINK_COLUMNS).distinct()
 
 
-def run_extract_json_job(lines: DataFrame, issues_out: str, links_out: str, quarantine_out: str,
-                         k: int | None = TOP_K, min_links: int = MIN_LINKS) -> None:
-    """Write the quarantine table and both CSV exports of the JSON documents.
+def _screened(lines: DataFrame, min_links: int) -> DataFrame:
+    """The lines that any output needs, from one pass over all: rejected ones, and documents with enough links.
+
+    Stored with what the selection looks at, so that documents are parsed
+    again only once they are chosen.
+    """
+    spark = lines.sparkSession
+    count = F.coalesce(V.link_count(F.col("doc")), F.lit(0).cast("bigint"))
+    screened = D.with_reason(D.parse_lines(lines)).select(
+        "collection", "line", "reason", V.doc_id(F.col("doc")).alias("doc_id"), V.key_text(F.col("doc")).alias("key"),
+        count.alias("link_count")).where(F.col("reason").isNotNull() | (F.col("link_count") >= max(min_links, 1)))
+    path = new_run_dir(spark, "screened-lines")
+    screened.write.parquet(path)
+    return spark.read.schema(screened.schema).parquet(path)
+
 
-    Each output replaces what was at its path, so a rerun replaces all three.
+def kept_per_collection(qualifying: DataFrame, collections: DataFrame, k: int = TOP_K) -> DataFrame:
+    """(collection, kept, rank, doc_id, key, link_count): the ``k`` first documents of each collection.
+
+    A collection of ``collections`` without any gives one row with kept 0.
+    """
+    named = qualifying.select("collection", "link_count", *[
+        F.coalesce(c, F.lit("")).alias(c) for c in ("doc_id", "key")])
+    top = top_k_per_collection(named, k)
+    kept = top.groupBy("collection").agg(F.count(F.lit(1)).alias("kept"))
+    return collections.select("collection").distinct().join(kept, "collection", "left").join(
+        top, "collection", "left").select(
+        "collection", F.coalesce("kept", F.lit(0)).alias("kept"), "rank", "doc_id", "key", "link_count")
+
+
+def figures(issues: DataFrame, links: DataFrame) -> DataFrame:
+    """(report, rank, value, count): rows of both exports, and how often types, statuses and top link types occur."""
+    order = Window.orderBy(F.desc("count"), "value")
+    out = row_counts({"issues": issues, "links": links}, "value", "count").select(
+        F.lit("rows").alias("report"), F.row_number().over(order).alias("rank"), "value", "count")
+    parts = {"type": value_counts(issues, "type"), "status": value_counts(issues, "status"),
+             "link_type": value_counts(links, "link_type", limit=LINK_TYPE_ROWS)}
+    for name, part in parts.items():
+        out = out.unionByName(part.select(F.lit(name).alias("report"), "rank", F.col(name).alias("value"), "count"))
+    return out
+
+
+def run_extract_json_job(lines: DataFrame, issues_out: str, links_out: str, quarantine_out: str,
+                         k: int | None = TOP_K, min_links: int = MIN_LINKS,
+                         collections: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Write the quarantine table and both CSV exports of the JSON documents; return the reports.
+
+    ``figures`` counts what the exports hold. ``kept_per_collection`` lists the
+    first documents of each collection, those of ``collections`` without any
+    included. Each output replaces what was at its path, so a rerun replaces
+    all three.
     """
-    D.quarantine(lines).write.mode("overwrite").parquet(quarantine_out)
-    chosen = select_json_documents(lines, k, min_links).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        export_csv(flatten_json(chosen), issues_out)
-        export_csv(json_link_rows(chosen), links_out)
-    finally:
-        chosen.unpersist()
+    screened = _screened(lines, min_links)
+    screened.where(F.col("reason").isNotNull()).select("collection", "line", "reason").write.mode(
+        "overwrite").parquet(quarantine_out)
+    qualifying = screened.where(F.col("reason").isNull())
+    chosen = qualifying if k is None else qualifying.orderBy(*json_selection_order()).limit(k)
+    chosen = D.with_document(chosen)
+    export_csv(flatten_json(chosen), issues_out)
+    export_csv(json_link_rows(chosen), links_out)
+    spark = lines.sparkSession
+    named = lines.select("collection")
+    return {
+        "figures": figures(scan_csv(spark, issues_out), scan_csv(spark, links_out)),
+        "kept_per_collection": kept_per_collection(
+            qualifying, named if collections is None else named.unionByName(collections.select("collection")), k or TOP_K),
+    }

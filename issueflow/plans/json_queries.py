@@ -101,6 +101,22 @@ def extract_job_json(spark: SparkSession, root: str) -> DataFrame:
     return scan_csv(spark, f"{out}/issues", schema=EXPORT_SCHEMA)
 
 
+def _reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    out = new_run_dir(spark, "extract-json")
+    return J.run_extract_json_job(issue_json(spark, root), f"{out}/issues", f"{out}/links", f"{out}/quarantine",
+                                  collections=collection_catalog(spark, root))
+
+
+def extract_json_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of both exports of the JSON extract, and how often each type, status and top link type occurs."""
+    return _reports(spark, root)["figures"]
+
+
+def extract_json_per_collection(spark: SparkSession, root: str) -> DataFrame:
+    """The first documents of each collection, as the JSON extract reports them; kept 0 where there are none."""
+    return _reports(spark, root)["kept_per_collection"]
+
+
 def json_link_rows(spark: SparkSession, root: str) -> DataFrame:
     """Distinct link rows of the documents the JSON extract selects."""
     return J.json_link_rows(J.select_json_documents(issue_json(spark, root)))

@@ -23,11 +23,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Repeated lines are one document; the partial aggregation of the
     de-duplication removes repeats inside each task before the shuffle.
     Objects that repeat a key are accepted, for which the session's setting
-    for variants is switched on; the last value counts. ``doc`` comes out of an
-    explode, or Spark would parse a line again for each later use.
+    for variants is switched on and stays so; the last value counts.
+    """
+    return with_document(lines.select("collection", "line").dropDuplicates(["collection", "line"]))
+
+
+def with_document(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``doc``, the parsed ``line`` (see ``parse_lines``).
+
+    ``doc`` comes out of an explode, or Spark would parse a line again for each later use.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    distinct = lines.select("collection", "line").dropDuplicates(["collection", "line"])
     parsed = F.try_parse_json("line")
     # the parser ignores what follows a value; as the only element of an array
     # and as a member of an object, a line with anything after it does not parse
@@ -35,7 +41,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                                      "$", "array<variant>")) == 1
     member = F.try_parse_json(F.concat(F.lit('{"d":'), "line", F.lit("}"))).isNotNull()
     is_object = F.col("line").rlike(_OBJECT_START) & parsed.isNotNull() & alone & member
-    return distinct.select("collection", "line", F.explode(F.array(F.when(is_object, parsed))).alias("doc"))
+    return lines.select("*", F.explode(F.array(F.when(is_object, parsed))).alias("doc"))
 
 
 def with_reason(parsed: DataFrame) -> DataFrame:
