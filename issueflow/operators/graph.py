@@ -64,31 +64,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         "key", F.col("label").alias("component"), "size")
 
 
-def transitive_closure(edges: DataFrame) -> DataFrame:
-    """All (src, dst) pairs joined by a directed path of one or more edges.
-
-    Semi-naive evaluation: each round extends only the pairs found in the
-    previous round by one edge and keeps those not known yet. Each round's new
-    pairs are checkpointed once; the closure is the union of those rounds, so
-    nothing is written twice. Meant for acyclic graphs (see
-    ``ancestor_counts``), where the result stays proportional to the number of
-    ancestor-descendant pairs.
-    """
-    base = _cut(edges.select("src", "dst").distinct())
-    step_edges = base.select(F.col("src").alias("dst"), F.col("dst").alias("next"))
-    rounds = [base]
-    delta = base
-    while True:
-        known = reduce(DataFrame.unionByName, rounds)
-        step = delta.join(step_edges, on="dst").select(
-            "src", F.col("next").alias("dst")).distinct()
-        delta = _cut(step.join(known, on=["src", "dst"], how="left_anti"))
-        if delta.limit(1).count() == 0:
-            break
-        rounds.append(delta)
-    return reduce(DataFrame.unionByName, rounds)
-
-
 def _trim(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove, round after round, vertices without an incoming or an outgoing edge.
 
@@ -189,20 +164,39 @@ def condensed_edges(groups: DataFrame, edges: DataFrame) -> DataFrame:
             .select(F.col("g_src").alias("src"), F.col("g_dst").alias("dst")).distinct())
 
 
+def _bitmaps(members: DataFrame) -> DataFrame:
+    """(group, bucket, bits): the vertex numbers of each group, a bit for each, in buckets of bounded size."""
+    return members.groupBy("group", F.expr("bitmap_bucket_number(number)").alias("bucket")).agg(
+        F.expr("bitmap_construct_agg(bitmap_bit_position(number))").alias("bits"))
+
+
 def ancestor_counts(groups: DataFrame, edges: DataFrame) -> DataFrame:
     """(key, ancestors): how many other vertices reach each vertex by a path.
 
-    The graph is condensed to its strongly connected groups, which is acyclic;
-    its closure pairs groups instead of vertices. A vertex is reached by every
-    other member of its own group and by every member of the groups that reach
-    its group.
+    The graph is condensed to its strongly connected groups, which is acyclic.
+    Level by level, from the groups that nothing leads to, each group unites
+    what the groups before it reach, as bitmaps: a bit for each vertex, 4 KB for
+    32,768 of them. So no row is made for a pair of vertices or groups. A vertex
+    is reached by the other members of its own group too.
     """
-    reach = transitive_closure(condensed_edges(groups, edges))
-    sizes = groups.select(F.col("group").alias("src"), F.col("size").alias("src_size")).distinct()
-    upstream = reach.join(sizes, on="src").groupBy(F.col("dst").alias("group")).agg(
-        F.sum("src_size").alias("upstream"))
-    return groups.join(upstream, on="group", how="left").select(
-        "key", (F.coalesce(F.col("upstream"), F.lit(0)) + F.col("size") - 1).cast("bigint").alias("ancestors"))
+    spark = edges.sparkSession
+    path = new_run_dir(spark, "reached-by")
+    condensed = _cut(condensed_edges(groups, edges))
+    numbered = _cut(groups.select("key", "group", (F.monotonically_increasing_id() + 1).alias("number")))
+    levels = _cut(chain_depths(groups, edges).select("group", "depth").distinct())
+    own = _cut(_bitmaps(numbered).join(levels, "group"))
+    own.where("depth = 0").select("group", "bucket", "bits").write.mode("append").parquet(path)
+    last = levels.agg(F.max("depth")).first()[0] or 0
+    incoming = _cut(condensed.join(levels.withColumnRenamed("group", "dst"), "dst"))
+    schema = "group string, bucket long, bits binary"
+    for depth in range(1, last + 1):
+        known = spark.read.schema(schema).parquet(path)
+        above = incoming.where(F.col("depth") == depth).join(known.withColumnRenamed("group", "src"), "src").select(
+            F.col("dst").alias("group"), "bucket", "bits")
+        here = above.unionByName(own.where(F.col("depth") == depth).select("group", "bucket", "bits"))
+        here.groupBy("group", "bucket").agg(F.expr("bitmap_or_agg(bits)").alias("bits")).write.mode("append").parquet(path)
+    counts = spark.read.schema(schema).parquet(path).groupBy("group").agg(F.sum(F.expr("bitmap_count(bits)")).alias("n"))
+    return groups.join(counts, "group").select("key", (F.col("n") - 1).cast("bigint").alias("ancestors"))
 
 
 def chain_depths(groups: DataFrame, edges: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ copied very many times never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,3 +117,14 @@ def select_documents(docs: DataFrame, selection: DataFrame) -> DataFrame:
     Spark broadcasts the selection where the size it measures allows it.
     """
     return docs.join(selection.select("doc_id"), on="doc_id", how="left_semi")
+
+
+def look_up(table: DataFrame, lookups: Sequence[tuple[str, str]]) -> DataFrame:
+    """The rows of ``table`` that have a value in a column, for each (column, value), with ``looked_up`` before them.
+
+    Each lookup is a scan of its own, so its filter reaches the files and skips
+    those that cannot hold the value. A row is returned for every lookup it matches.
+    """
+    found = [table.where(F.col(column) == F.lit(value)).select(F.lit(column).alias("looked_up"), "*")
+             for column, value in lookups]
+    return reduce(DataFrame.unionByName, found)

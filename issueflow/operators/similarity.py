@@ -1,16 +1,14 @@
-"""Near-duplicate issue summaries by MinHash locality-sensitive hashing.
-
-Comparing every summary with every other is quadratic. Instead each summary's
-word set gets ``bands * rows`` MinHash values; two sets agree on one value
-with probability equal to their Jaccard similarity, so they share all
-``rows`` values of at least one band with probability
-``1 - (1 - s**rows) ** bands``. Only documents that share a band bucket are
-paired, and each candidate pair is then checked with its exact similarity.
-With 20 bands of 5 rows a pair of similarity 0.8 becomes a candidate with
-probability above 0.999, one of 0.3 with probability below 0.05.
-
-Everything is built from Spark's array functions and the xxHash64 function,
-so it runs in generated code without Python workers.
+"""Issue summaries that share nearly all words.
+
+Comparing every summary with every other is quadratic. But of two word sets
+that are similar enough, each lacks few words of the other. So if both list
+their words from the rarest to the most common, their first few words have one
+in common. Word sets are therefore listed by each of these first words, and
+only sets in one list are compared. Rare words have short lists, and how many
+first words a set needs follows from its size and the similarity.
+
+Equal word sets are compared once, whatever number of documents has them, and
+sets of up to three words can only be similar enough if they are equal.
 """
 
 from __future__ import annotations
@@ -18,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BANDS = 20
-ROWS_PER_BAND = 5
 MIN_WORDS = 3
 MIN_SIMILARITY = 0.7
+#: All pairs that are at least this similar are found, in hundredths.
+FOUND_PERCENT = 80
 
 
 def word_set(text: Column) -> Column:
@@ -30,54 +28,53 @@ def word_set(text: Column) -> Column:
     return F.array_distinct(F.filter(tokens, lambda t: t != F.lit("")))
 
 
-def min_hashes(words: Column, count: int) -> Column:
-    """``count`` MinHash values of a word set.
-
-    Hash ``i`` of a word is the 64-bit xxHash of the word together with ``i``,
-    and a set's value is the minimum over its words.
-    """
-    return F.array(*[
-        F.array_min(F.transform(words, lambda w, i=i: F.xxhash64(w, F.lit(i))))
-        for i in range(count)
-    ])
+def jaccard(a: Column, b: Column) -> Column:
+    common = F.array_size(F.array_intersect(a, b))
+    return common / (F.array_size(a) + F.array_size(b) - common)
 
 
-def band_keys(signature: Column, bands: int, rows: int) -> Column:
-    """Array of (band, bucket): one hash of each band's slice of the signature."""
-    return F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(F.slice(signature, b * rows + 1, rows)).alias("bucket"))
-        for b in range(bands)
-    ])
+def first_words(sets: DataFrame, percent: int = FOUND_PERCENT) -> DataFrame:
+    """(word, set, n): the rarest words of each set, as many as a similar set may lack, and one more."""
+    words = sets.select("set", F.size("words").alias("n"), F.explode("words").alias("word"))
+    often = words.groupBy("word").agg(F.count(F.lit(1)).alias("often"))
+    ordered = words.join(often, "word").groupBy("set", "n").agg(
+        F.array_sort(F.collect_list(F.struct("often", "word"))).alias("w"))
+    needed = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    return ordered.select("set", "n", F.explode(F.slice(F.col("w.word"), F.lit(1), needed)).alias("word"))
 
 
-def jaccard(a: Column, b: Column) -> Column:
-    return F.array_size(F.array_intersect(a, b)) / F.array_size(F.array_union(a, b))
+def similar_sets(sets: DataFrame, percent: int = FOUND_PERCENT, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """(a, b, similarity) for different word sets, of distinct (set, words) rows; each pair once, a below b."""
+    entries = first_words(sets.where(F.size("words") > MIN_WORDS), percent)
+    other = entries.select("word", F.col("set").alias("b"), F.col("n").alias("m"))
+    like_size = (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
+    met = entries.withColumnRenamed("set", "a").join(other, "word").where((F.col("a") < F.col("b")) & like_size).select(
+        "a", "b").distinct()
+    a, b = (sets.select(F.col("set").alias(c), F.col("words").alias(f"words_{c}")) for c in "ab")
+    compared = met.join(a, "a").join(b, "b").select("a", "b", jaccard(F.col("words_a"), F.col("words_b")).alias("similarity"))
+    return compared.where(F.col("similarity") >= min_similarity)
 
 
-def similar_pairs(docs: DataFrame, text_col: str = "summary", bands: int = BANDS,
-                  rows: int = ROWS_PER_BAND, min_words: int = MIN_WORDS,
+def similar_pairs(docs: DataFrame, text_col: str = "summary", min_words: int = MIN_WORDS,
                   min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(doc_a, doc_b, key_a, key_b, similarity) for documents with similar ``text_col``.
 
     ``docs`` holds doc_id, key and the text, one row per document. Pairs are
     ordered doc_a < doc_b and have exact word-set similarity of at least
-    ``min_similarity``.
+    ``min_similarity``; those of 0.8 and more are all there.
     """
-    sets = (docs.select("doc_id", "key", word_set(F.col(text_col)).alias("words"))
-            .where(F.array_size("words") >= min_words))
-    keyed = sets.select("doc_id", F.inline(band_keys(min_hashes(F.col("words"), bands * rows),
-                                                     bands, rows)))
-    left = keyed.select(F.col("doc_id").alias("doc_a"), "band", "bucket")
-    right = keyed.select(F.col("doc_id").alias("doc_b"), "band", "bucket")
-    candidates = (left.join(right, on=["band", "bucket"])
-                  .where(F.col("doc_a") < F.col("doc_b"))
-                  .select("doc_a", "doc_b").distinct())
-    a = sets.select(F.col("doc_id").alias("doc_a"), F.col("key").alias("key_a"),
-                    F.col("words").alias("words_a"))
-    b = sets.select(F.col("doc_id").alias("doc_b"), F.col("key").alias("key_b"),
-                    F.col("words").alias("words_b"))
-    scored = candidates.join(a, on="doc_a").join(b, on="doc_b").select(
-        "doc_a", "doc_b", "key_a", "key_b",
-        jaccard(F.col("words_a"), F.col("words_b")).alias("similarity"))
-    return scored.where(F.col("similarity") >= F.lit(min_similarity))
+    named = docs.select("doc_id", "key", F.array_sort(word_set(F.col(text_col))).alias("words")).where(
+        F.size("words") >= min_words).withColumn("set", F.sha2(F.array_join("words", " "), 256))
+    sets = named.groupBy("set").agg(F.first("words").alias("words"))
+    members = named.select("set", "doc_id", "key")
+    one, two = (members.select(F.col("set").alias(c), F.struct("doc_id", "key").alias(f"doc_{c}")) for c in "ab")
+    equal = one.join(two, F.col("a") == F.col("b")).where("doc_a.doc_id < doc_b.doc_id").select(
+        "doc_a", "doc_b", F.lit(1.0).alias("similarity"))
+    similar = similar_sets(sets, min_similarity=min_similarity).join(one, "a").join(two, "b").select(
+        "doc_a", "doc_b", "similarity")
+    first = F.col("doc_a.doc_id") < F.col("doc_b.doc_id")
+    both = equal.unionByName(similar).select(
+        F.when(first, F.col("doc_a")).otherwise(F.col("doc_b")).alias("a"),
+        F.when(first, F.col("doc_b")).otherwise(F.col("doc_a")).alias("b"), "similarity")
+    return both.select(F.col("a.doc_id").alias("doc_a"), F.col("b.doc_id").alias("doc_b"),
+                       F.col("a.key").alias("key_a"), F.col("b.key").alias("key_b"), "similarity")

@@ -157,7 +157,7 @@ def approx_top_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similar_summary_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of documents whose summaries share nearly all words (MinHash candidates, exact check)."""
+    """Pairs of documents whose summaries share nearly all words."""
     flat = ex.flatten_issues(spark, root).select("doc_id", "key", "summary")
     return similar_pairs(flat)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from issueflow.functions.fields import EXPORT_SCHEMA
 from issueflow.plans import extract_queries as ex
 from issueflow.operators import conform as cf
+from issueflow.operators.selection import look_up
 from issueflow.plans import load as ld
 from issueflow.plans.extract import run_extract_job
 from issueflow.session import new_run_dir
@@ -25,6 +26,10 @@ from issueflow.sources.tables import issue_docs, issue_export, link_export
 LOOKUP_TARGET = "NEXUS-1"
 
 
+# Example lookups of issues: one value for each column that the issues table is laid out for.
+ISSUE_LOOKUPS = (("key", "NEXUS-6000000"), ("status", "Reopened"), ("type", "Epic"), ("project", "NEXUS"))
+
+
 def _database(spark: SparkSession, purpose: str) -> str:
     return cat.create_database(spark, new_run_dir(spark, purpose))
 
@@ -64,6 +69,13 @@ def table_shapes(spark: SparkSession, root: str) -> DataFrame:
     return ld.run_shapes(spark, f"{out}/issues", f"{out}/links", database)
 
 
+def loaded_issue_lookup(spark: SparkSession, root: str, lookups=ISSUE_LOOKUPS) -> DataFrame:
+    """Loaded issues with a given key, status, type or project, each with the column it was looked up by."""
+    database = _database(spark, "lookup")
+    cat.replace_table(ld.prepare_issues(issue_export(spark, root)).frame, cat.ISSUES_TABLE, database, cat.ISSUES_LAYOUT)
+    return look_up(spark.table(cat.qualified(database, cat.ISSUES_TABLE)), lookups)
+
+
 def loaded_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each loaded table, read back after the load."""
     return _loaded(spark, root, "load")[1]["loaded_row_counts"]
@@ -259,3 +271,6 @@ UNION ALL SELECT 'links_export', count(*)::BIGINT, 4::BIGINT FROM ({ex.SELECTED_
 UNION ALL SELECT 'issues_loaded', count(*)::BIGINT, 11::BIGINT FROM ({ex.EXTRACT_JOB_SQL})
 UNION ALL SELECT 'links_loaded', count(*)::BIGINT, 4::BIGINT FROM ({ex.SELECTED_LINK_ROWS_SQL})
 """
+
+LOADED_ISSUE_LOOKUP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{column}' AS looked_up, * FROM ({LOAD_JOB_SQL}) WHERE {column} = '{value}'" for column, value in ISSUE_LOOKUPS)

@@ -6,9 +6,9 @@ tasks in parallel; nothing passes through the driver but table metadata.
 
 Lookup layout replaces database indexes:
 
-* rows are dealt to files by ranges of project, status, type and key (issues)
-  or of link type, source and target (links) and sorted by them, so file and
-  row group statistics show where a value can be;
+* rows are dealt to files by ranges of interleaved key, status, type and
+  project (issues) or of link type, source and target (links) and sorted by
+  them, so file and row group statistics show where a value can be;
 * keys, which recur in many of these ranges, get Parquet bloom filters too.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,15 +33,22 @@ class TableLayout:
 
     Rows are dealt to files by ranges of the columns ``order_by`` and sorted by
     them, so the statistics of each file and row group tell which values it can
-    hold. ``bloom_filters`` do the same for columns whose values are spread.
+    hold. An order serves its first column best; ``interleaved`` columns are
+    served alike, each by itself. ``bloom_filters`` tell of columns whose values
+    are spread.
     """
 
     order_by: tuple[str, ...] = ()
+    interleaved: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
 
 
-ISSUES_LAYOUT = TableLayout(("project", "status", "type", "key"), ("key",))
-LINKS_LAYOUT = TableLayout(("link_type", "from_key", "to_key"), ("from_key", "to_key"))
+ISSUES_LAYOUT = TableLayout(interleaved=("key", "status", "type", "project"), bloom_filters=("key",))
+LINKS_LAYOUT = TableLayout(("link_type", "from_key", "to_key"), bloom_filters=("from_key", "to_key"))
+
+#: Bits of a value's rank in its column, and about how many rows the ranks are estimated from.
+RANK_BITS = 5
+RANK_SAMPLE = 20_000
 
 
 def create_database(spark: SparkSession, location: str, name: str | None = None) -> str:
@@ -55,9 +62,41 @@ def qualified(database: str | None, table: str) -> str:
     return f"`{database}`.`{table}`" if database else f"`{table}`"
 
 
+def _rank(value: Column, dividing: list) -> Column:
+    return F.size(F.filter(F.array(*map(F.lit, dividing)), lambda v: F.coalesce(v <= value, F.lit(False))))
+
+
+def with_place(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Adds ``_place``, which grows with the values of all ``columns`` alike: their ranks, bit by bit in turn.
+
+    A rank counts how many of up to ``2 ** RANK_BITS - 1`` dividing values are
+    not above a value; NULL has rank 0. The dividing values are quantiles of a
+    sample of bounded size. They shape the layout and never what it holds.
+    """
+    share = min(1.0, RANK_SAMPLE / max(df.count(), 1))
+    sample = df.select(*columns).sample(share, seed=1).limit(2 * RANK_SAMPLE).toPandas()
+    parts, ranks = 1 << RANK_BITS, []
+    for name in columns:
+        values = sorted(sample[name].dropna(), key=lambda v: v.encode() if isinstance(v, str) else v)
+        dividing = list(dict.fromkeys(values[len(values) * i // parts] for i in range(1, parts))) if values else []
+        ranks.append((_rank(F.col(name), dividing) if dividing else F.lit(0)).alias(name))
+    # out of an explode, or each bit would count the rank again
+    df = df.withColumn("_ranks", F.explode(F.array(F.struct(*ranks))))
+    place = F.lit(0)
+    for bit in range(RANK_BITS):
+        for i, name in enumerate(columns):
+            one = F.shiftright(F.col("_ranks")[name], bit).bitwiseAND(F.lit(1))
+            place = place + F.shiftleft(one, bit * len(columns) + i)
+    return df.withColumn("_place", place).drop("_ranks")
+
+
 def _writer(df: DataFrame, layout: TableLayout | None):
     if layout is None:
         return df.write
+    columns = tuple(c for c in layout.interleaved if c in df.columns)
+    if columns:
+        df = with_place(df, columns).repartitionByRange("_place", *columns).sortWithinPartitions(
+            "_place", *columns).drop("_place")
     # ranges over several columns split the rows of a frequent or missing value too
     order = [c for c in layout.order_by if c in df.columns]
     if order:
@@ -77,6 +116,22 @@ def replace_table(df: DataFrame, table: str, database: str | None = None,
     _writer(df, layout).format("parquet").mode("overwrite").saveAsTable(qualified(database, table))
 
 
+def switch_table(df: DataFrame, table: str, database: str, location: str) -> None:
+    """Write ``df`` to the new folder ``location``, then let ``table`` read from there.
+
+    The table may be read to make ``df``, and always holds either all of its old
+    rows or all of the new ones, also when a run stops in between. Earlier
+    folders stay for readers that still use them.
+    """
+    spark, name = df.sparkSession, qualified(database, table)
+    df.write.parquet(location)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, location, "parquet")
+
+
 def create_empty_table(spark: SparkSession, table: str, schema: StructType | str,
                        database: str | None = None, layout: TableLayout | None = None) -> None:
     """Create (or replace) ``table`` with ``schema`` and no rows."""
