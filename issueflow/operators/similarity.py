@@ -2,10 +2,11 @@
 
 Comparing every summary with every other is quadratic. But of two word sets
 that are similar enough, each lacks few words of the other. So if both list
-their words from the rarest to the most common, their first few words have one
-in common. Word sets are therefore listed by each of these first words, and
-only sets in one list are compared. Rare words have short lists, and how many
-first words a set needs follows from its size and the similarity.
+their words from the rarest to the most common, their first few words have two
+in common. Word sets are therefore listed by every two of these first words, and
+only sets in one list are compared. How many first words a set needs follows
+from its size and the similarity. Long texts have too many pairs, but also rarer
+words, and are listed by single ones.
 
 Equal word sets are compared once, whatever number of documents has them, and
 sets of up to three words can only be similar enough if they are equal.
@@ -20,6 +21,8 @@ MIN_WORDS = 3
 MIN_SIMILARITY = 0.7
 #: All pairs that are at least this similar are found, in hundredths.
 FOUND_PERCENT = 80
+#: Up to so many words a set is listed by pairs of words.
+PAIRED_WORDS = 30
 
 
 def word_set(text: Column) -> Column:
@@ -33,22 +36,33 @@ def jaccard(a: Column, b: Column) -> Column:
     return common / (F.array_size(a) + F.array_size(b) - common)
 
 
-def first_words(sets: DataFrame, percent: int = FOUND_PERCENT) -> DataFrame:
-    """(word, set, n): the rarest words of each set, as many as a similar set may lack, and one more."""
+def entries(sets: DataFrame, percent: int = FOUND_PERCENT) -> DataFrame:
+    """(entry, set, n): the lists that each set is in, by its rarest words.
+
+    A set of n words may lack ``spare`` of a similar one, so among the first
+    spare + 2 words two are common to both, and among spare + 1 words one. Sets
+    close below the size limit are listed both ways, so no pair across it is lost.
+    """
     words = sets.select("set", F.size("words").alias("n"), F.explode("words").alias("word"))
     often = words.groupBy("word").agg(F.count(F.lit(1)).alias("often"))
     ordered = words.join(often, "word").groupBy("set", "n").agg(
         F.array_sort(F.collect_list(F.struct("often", "word"))).alias("w"))
-    needed = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    return ordered.select("set", "n", F.explode(F.slice(F.col("w.word"), F.lit(1), needed)).alias("word"))
+    spare = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int")
+    first = ordered.select("set", "n", F.slice(F.col("w.word"), F.lit(1), spare + 2).alias("first"))
+    pairs = F.flatten(F.transform("first", lambda a, i: F.transform(
+        F.slice("first", i + 2, F.size("first")), lambda b: F.concat_ws(" ", a, b))))
+    single = F.slice("first", F.lit(1), F.size("first") - 1)
+    lists = F.concat(F.when(F.col("n") <= PAIRED_WORDS, pairs).otherwise(F.array()),
+                     F.when(F.col("n") * 100 > PAIRED_WORDS * percent, single).otherwise(F.array()))
+    return first.select("set", "n", F.explode(lists).alias("entry"))
 
 
 def similar_sets(sets: DataFrame, percent: int = FOUND_PERCENT, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(a, b, similarity) for different word sets, of distinct (set, words) rows; each pair once, a below b."""
-    entries = first_words(sets.where(F.size("words") > MIN_WORDS), percent)
-    other = entries.select("word", F.col("set").alias("b"), F.col("n").alias("m"))
+    listed = entries(sets.where(F.size("words") > MIN_WORDS), percent)
+    other = listed.select("entry", F.col("set").alias("b"), F.col("n").alias("m"))
     like_size = (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
-    met = entries.withColumnRenamed("set", "a").join(other, "word").where((F.col("a") < F.col("b")) & like_size).select(
+    met = listed.withColumnRenamed("set", "a").join(other, "entry").where((F.col("a") < F.col("b")) & like_size).select(
         "a", "b").distinct()
     a, b = (sets.select(F.col("set").alias(c), F.col("words").alias(f"words_{c}")) for c in "ab")
     compared = met.join(a, "a").join(b, "b").select("a", "b", jaccard(F.col("words_a"), F.col("words_b")).alias("similarity"))
