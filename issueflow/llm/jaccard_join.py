@@ -16,16 +16,20 @@ both, so no link across it is lost.
 Equal sets are joined first by a digest and stand for each other. Sets that
 share an entry are grouped, and the similarity of each group's members is
 computed exactly, in blocks of bounded size, without making a row for a pair.
+Similar sets are of similar size, so only sets within about one size step share
+an entry. Without that, a passage common to texts of all lengths would tie most
+of them into one group.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issueflow.llm.components import smallest_reachable
@@ -128,12 +132,23 @@ def boundary(sets: DataFrame, percent: int) -> int:
     return limit
 
 
+def size_steps(n: Column, percent: int) -> Column:
+    """The two size steps that a set of n elements is in; similar sets have one in common.
+
+    A step spans the sizes that may be similar to its smallest, so similar sets
+    are in the same step or the next, and each set is counted to its next one too.
+    """
+    width = -math.log(percent / 100) * (1 + 1e-9) if percent < 100 else 1e-9
+    step = F.floor(F.log(n) / width)
+    return F.array(step, step + 1)
+
+
 def _entries(sets: DataFrame, limit: int, percent: int) -> DataFrame:
-    """(entry, member): the pairs that small sets enumerate, and the elements that others post."""
+    """(entry, step, member): the pairs that small sets enumerate, and the elements that others post, by size step."""
 
     def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            entries, members = [np.zeros(0, np.uint64)], [batch["member"].iloc[:0].to_numpy()]
+            entries, members, sizes = [np.zeros(0, np.uint64)], [batch["member"].iloc[:0].to_numpy()], [np.zeros(0, np.int64)]
             for member, n, first in zip(batch["member"], batch["n"], batch["first"], strict=True):
                 h = np.asarray(first).astype(np.uint64)
                 if n <= limit:
@@ -145,11 +160,13 @@ def _entries(sets: DataFrame, limit: int, percent: int) -> DataFrame:
                     single = h[:spare(int(n), percent) + 1]
                     entries.append(single)
                     members.append(np.full(len(single), member))
-            yield pd.DataFrame({"entry": np.concatenate(entries).astype(np.int64),
+                sizes.append(np.full(sum(map(len, members)) - sum(map(len, sizes)), n))
+            yield pd.DataFrame({"entry": np.concatenate(entries).astype(np.int64), "n": np.concatenate(sizes),
                                 "member": np.concatenate(members)})
 
     kind = dict(sets.dtypes)["member"]
-    return sets.select("member", "n", "first").mapInPandas(enter, f"entry long, member {kind}")
+    entries = sets.select("member", "n", "first").mapInPandas(enter, f"entry long, n long, member {kind}")
+    return entries.select("entry", F.explode(size_steps(F.col("n"), percent)).alias("step"), "member")
 
 
 def linked(members: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -194,15 +211,16 @@ def _verified(docs: DataFrame, groups: DataFrame, doc_id: str, text: str, words:
               percent: int) -> DataFrame:
     """(src, dst): enough links to connect all sets of a group that are connected by links.
 
-    ``groups`` has member, cluster and n. A cluster with too many hashes for one
-    task is dealt out into blocks, and every two blocks meet in a task.
+    ``groups`` has member, cluster and n; a member can be in several clusters. A
+    cluster with too many hashes for one task is dealt out into blocks, and every
+    two blocks meet in a task.
     """
     blocks = groups.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_HASHES).alias("blocks"))
     own = F.pmod(F.xxhash64("member"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     dealt = (groups.join(blocks, "cluster").withColumn("own", own).withColumn("other", other)
              .select("member", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other"))
-                     .alias("task"), "cluster"))
+                     .alias("task")))
     source = docs.select(F.col(doc_id).alias("member"), F.col(text).alias("text"))
     kind = dict(groups.dtypes)["member"]
 
@@ -213,7 +231,7 @@ def _verified(docs: DataFrame, groups: DataFrame, doc_id: str, text: str, words:
         found = label != members
         return pd.DataFrame({"src": members[found], "dst": label[found]})
 
-    return (source.join(dealt, "member").groupBy("task", "cluster")
+    return (source.join(dealt, "member").groupBy("task")
             .applyInPandas(compare, f"src {kind}, dst {kind}"))
 
 
@@ -236,13 +254,14 @@ def similarity_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         "digest", F.col("s.doc_id").alias("member"), "s.n", "s.first", "s.scan")
     distinct = stored(distinct, "jaccard-distinct-sets")
     entries = _entries(distinct, boundary(distinct, percent), percent)
-    shared = entries.groupBy("entry").agg(F.min("member").alias("leader"), F.max("member").alias("last"))
-    shared = shared.where("leader < last").select("entry", "leader")
-    met = (entries.join(shared, "entry").where("member > leader")
-           .select(F.col("member").alias("src"), F.col("leader").alias("dst")).distinct())
-    candidates = smallest_reachable(met)
-    groups = candidates.join(distinct.select(F.col("member").alias("id"), "n"), "id").select(
-        F.col("id").alias("member"), F.col("root").alias("cluster"), "n")
+    shared = entries.groupBy("entry", "step").agg(F.min("member").alias("leader"), F.max("member").alias("last"))
+    shared = shared.where("leader < last").select("entry", "step", "leader")
+    # a set in a step is named by a hash; two of one name would only be compared for nothing
+    met = entries.join(shared, ["entry", "step"]).where("member > leader").select(
+        F.xxhash64("step", "member").alias("src"), F.xxhash64("step", "leader").alias("dst")).distinct()
+    placed = distinct.select("member", "n", F.explode(size_steps(F.col("n"), percent)).alias("step"))
+    groups = smallest_reachable(met).join(placed.withColumn("id", F.xxhash64("step", "member")), "id").select(
+        "member", F.col("root").alias("cluster"), "n")
     links = _verified(docs, groups, doc_id, text, words, percent)
     classes = smallest_reachable(links).select(F.col("id").alias("member"), "root")
     named = distinct.select("digest", "member").join(classes, "member", "left").select(

@@ -57,6 +57,30 @@ def test_similarity_classes(docs, texts):
     assert jaccard_join.similarity_classes(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("words", "percent", "limit"), [(3, 90, None), (3, 90, 60), (5, 80, None), (2, 80, 25)])
+def test_no_link_is_lost(spark, monkeypatch, words, percent, limit):
+    if limit:  # so that sets up to this size are joined by enumerated pairs
+        monkeypatch.setattr(jaccard_join, "boundary", lambda sets, percent: limit)
+    rng = random.Random(percent + words)
+    made = [[f"w{rng.randrange(400)}" for _ in range(n)] for n in (4, 15, 22, 25, 30, 45, 60, 90, 200, 400) for _ in range(3)]
+    common = [f"c{i}" for i in range(12)]
+    for _ in range(170):
+        text = list(rng.choice(made))
+        for _ in range(rng.choice([1, 1, 2, 4])):
+            at = rng.randrange(len(text))
+            text[at:at + rng.choice([0, 1])] = rng.choice([[f"x{rng.randrange(99)}"], [], common])
+        made.append(text)
+    sets = [{tuple(t[k:k + words]) for k in range(max(1, len(t) - words + 1))} if t else set() for t in made]
+    root = list(range(len(made)))
+    like = [(i, j) for j in range(len(sets)) for i in range(j) if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]) > 0]
+    for _ in made:
+        for i, j in like:
+            root[i] = root[j] = min(root[i], root[j])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(made)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.similarity_classes(docs, words=words, percent=percent).collect()}
+    assert [got[i] for i in range(len(made))] == root and len(set(root)) < len(made) - 20
+
+
 def test_linked_follows_chains():
     sets = [np.arange(k, k + 40, dtype=np.uint64) for k in range(0, 12, 2)] + [np.arange(900, 940, dtype=np.uint64)]
     members = np.array([10, 11, 12, 13, 14, 15, 3])
