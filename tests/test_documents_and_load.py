@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from issueflow.functions.fields import EXPORT_COLUMNS
 from issueflow.operators import conform as cf
 from issueflow.operators.flatten import flatten_issues
 from issueflow.plans import load as ld
@@ -34,7 +35,9 @@ FULL = {
                        {"id": "2", "type": None, "outwardIssue": {"key": None}}],
     },
 }
-MINIMAL = {"_id": {"$oid": "0123456789abcdef01234568"}, "key": "X-1", "fields": {}}
+BARE = {"_id": {"$oid": "5f00000000000000000000ab"}, "key": "ORBIT-78"}
+NULL_PARENTS = BARE | {"key": "ORBIT-79", "fields": dict.fromkeys(
+    ["issuetype", "status", "project", "assignee", "reporter", "issuelinks", "story_points"])}
 
 
 def _json_rows(spark, *docs):
@@ -53,49 +56,48 @@ def test_document_with_gaps_from_json(spark):
     assert row["description"] == "é" * 300
 
 
-def test_minimal_document_from_json(spark):
-    row = _json_rows(spark, MINIMAL)["X-1"]
-    assert row["assignee"] == "unassigned"
-    assert row["reporter"] == "unknown"
-    assert row["story_points"] == 0.0
-    assert row["link_count"] == 0
-    assert row["summary"] == row["type"] == row["created"] == row["description"] == ""
-
-
-def test_typed_documents_use_defaults_for_null(spark, data_root):
+@pytest.mark.parametrize("document", [BARE, NULL_PARENTS], ids=["no fields", "null parents"])
+def test_missing_objects_leave_the_defaults(spark, data_root, document):
+    raw = _json_rows(spark, document)[document["key"]]
     schema = issue_docs(spark, f"{data_root}/odd").schema
-    lines = spark.createDataFrame([(json.dumps(MINIMAL | {"doc_id": "d1", "collection": "c1"}),)], "line STRING")
-    docs = lines.select(F.from_json("line", schema).alias("d")).select("d.*")
-    row = flatten_issues(docs).collect()[0]
-    assert (row["key"], row["assignee"], row["reporter"], row["story_points"], row["link_count"]) == (
-        "X-1", "unassigned", "unknown", 0.0, 0)
-    assert row["resolved"] == "" and row["description"] == ""
-
-
-TYPE_CASES = [
-    (["1", "2", "3"], "bigint"),
-    (["1.0", "2.5"], "double precision"),
-    (["a", "b"], "text"),
-    (["007", "12"], "bigint"),
-    (["-5", "+6"], "bigint"),
-    (["1", None], "double precision"),
-    ([None, None], "double precision"),
-    (["1e5", "-.5", "3."], "double precision"),
-    (["99999999999999999999"], "double precision"),
-    (["true", "false"], "text"),
-    (["2024-01-01"], "text"),
-    (["1d"], "text"),
-    (["2f"], "text"),
-    (["0x1p3"], "text"),
-    (["inf"], "text"),
-    ([" 5"], "text"),
-]
-
-
-@pytest.mark.parametrize("values,expected", TYPE_CASES)
-def test_infer_column_types(spark, values, expected):
-    df = spark.createDataFrame([(v,) for v in values], "c STRING")
-    assert [t.data_type for t in cf.infer_column_types(df)] == [expected]
+    lines = spark.createDataFrame([(json.dumps(document | {"doc_id": "d1", "collection": "c1"}),)], "line STRING")
+    [typed] = flatten_issues(lines.select(F.from_json("line", schema).alias("d")).select("d.*")).collect()
+    names = {"assignee": "unassigned", "reporter": "unknown", "key": document["key"], "story_points": 0.0, "link_count": 0}
+    for row in (raw, typed):
+        assert {c: row[c] for c in EXPORT_COLUMNS} == dict.fromkeys(EXPORT_COLUMNS, "") | names
+
+
+def test_values_that_are_no_text(spark):
+    lines = [{"_id": {"$oid": str(i)}, "key": str(i), "fields": {"description": text, "created": time}} for i, (text, time) in enumerate([
+        ({"b": [1, None], "a": {"d": True, "c": "x y"}}, {"$date": "2021-02-03T04:05:06.120Z"}),
+        ([2.5, "é"], {"$date": "2021-02-03T04:05:06Z"}),
+        (12, None),
+        ("\U0001f600" * 301, "3 Feb, 4 pm"),
+    ])]
+    rows = _json_rows(spark, *lines)
+    assert [rows[str(i)]["description"] for i in range(4)] == [
+        '{"a":{"c":"x y","d":true},"b":[1,null]}', '[2.5,"é"]', "12", "\U0001f600" * 300]
+    assert [rows[str(i)]["created"] for i in range(4)] == [
+        "2021-02-03 04:05:06.120000", "2021-02-03 04:05:06", "None", "3 Feb, 4 pm"]
+
+
+# Values of each kind; a column has the narrowest type that all of its values allow.
+WHOLE = ["0", "00041", "-17", "+8", "9223372036854775807", "-9223372036854775808"]
+DECIMAL = ["9223372036854775808", "0.25", "-.75", "6.", "4E-3", "+12e2"]
+OTHER = ["five", "TRUE", "2031-12-24", "7 ", "1_000", "9f", "0x1F", "Infinity", "-", "1,5"]
+
+
+def _type_of(spark, values):
+    return cf.infer_column_types(spark.createDataFrame([(v,) for v in values], "c STRING"))[0].data_type
+
+
+def test_one_value_widens_a_column(spark):
+    assert _type_of(spark, WHOLE) == "bigint"
+    assert _type_of(spark, [*WHOLE, None]) == _type_of(spark, [None]) == "double precision"
+    columns = {f"c{i}": [*WHOLE, v] for i, v in enumerate(DECIMAL)} | {f"t{i}": [*DECIMAL, v] for i, v in enumerate(OTHER)}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} STRING" for c in columns))
+    assert {t.name: t.data_type for t in cf.infer_column_types(df)} == {
+        c: "text" if c[0] == "t" else "double precision" for c in columns}
 
 
 def test_no_rows_types_every_column_text(spark):
