@@ -78,7 +78,8 @@ def with_place(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     parts, ranks = 1 << RANK_BITS, []
     for name in columns:
         values = sorted(sample[name].dropna(), key=lambda v: v.encode() if isinstance(v, str) else v)
-        dividing = list(dict.fromkeys(values[len(values) * i // parts] for i in range(1, parts))) if values else []
+        # a frequent value divides more than once, so that the ranks of few values are as far apart as those of many
+        dividing = [values[len(values) * i // parts] for i in range(1, parts)] if values else []
         ranks.append((_rank(F.col(name), dividing) if dividing else F.lit(0)).alias(name))
     # out of an explode, or each bit would count the rank again
     df = df.withColumn("_ranks", F.explode(F.array(F.struct(*ranks))))
