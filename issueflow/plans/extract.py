@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from issueflow.functions.fields import EXPORT_COLUMNS, LINK_COLUMNS, link_count
 from issueflow.operators.flatten import flatten_issues, link_rows
-from issueflow.operators.reports import shapes, value_counts
+from issueflow.operators.reports import value_counts
 from issueflow.operators.selection import (
     MIN_LINKS,
     TOP_K,
@@ -93,8 +93,9 @@ def run_extract_job(docs: DataFrame, issues_out: str, links_out: str,
     try:
         issues = flatten_issues(chosen, keep_ids=True)
         links = link_rows(chosen).select(*LINK_COLUMNS).distinct()
-        export_csv(issues if keep_ids else export_issues(issues), issues_out)
-        export_csv(links, links_out)
+        exports = {"issues_export": (issues if keep_ids else export_issues(issues), issues_out),
+                   "links_export": (links, links_out)}
+        written = [(name, export_csv(df, path), len(df.columns)) for name, (df, path) in exports.items()]
     finally:
         if k is not None:
             chosen.unpersist()
@@ -106,5 +107,5 @@ def run_extract_job(docs: DataFrame, issues_out: str, links_out: str,
         "issue_type_counts": value_counts(written_issues, "type"),
         "issue_status_counts": value_counts(written_issues, "status"),
         "link_type_top10": value_counts(written_links, "link_type", limit=10),
-        "table_shapes": shapes({"issues_export": written_issues, "links_export": written_links}),
+        "table_shapes": spark.createDataFrame(written, "name string, rows long, columns long"),
     }

@@ -100,13 +100,9 @@ def etl_run(docs: DataFrame, issues_path: str, links_path: str, database: str,
     return spark.table(cat.qualified(database, cat.ISSUES_TABLE))
 
 
-def run_shapes(spark: SparkSession, issues_path: str, links_path: str,
-               database: str) -> DataFrame:
-    """(frame, rows, columns) of both exports and both loaded tables of one run."""
+def loaded_shapes(spark: SparkSession, database: str) -> DataFrame:
+    """(name, rows, columns) of both loaded tables."""
     return shapes({
-        "issues_export": scan_csv(spark, issues_path),
-        "links_export": scan_csv(spark, links_path),
         "issues_loaded": spark.table(cat.qualified(database, cat.ISSUES_TABLE)),
         "links_loaded": spark.table(cat.qualified(database, cat.LINKS_TABLE)),
-    }, name_col="frame")
-
+    })

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from issueflow.functions.fields import EXPORT_SCHEMA
 from issueflow.plans import extract_queries as ex
 from issueflow.operators import conform as cf
+from issueflow.operators.link_ends import links_of_type, store_by_key
 from issueflow.operators.selection import look_up
 from issueflow.plans import load as ld
 from issueflow.plans.extract import run_extract_job
@@ -65,8 +66,9 @@ def table_shapes(spark: SparkSession, root: str) -> DataFrame:
     """Rows and columns of both exports and both loaded tables of one run."""
     out = new_run_dir(spark, "etl")
     database = cat.create_database(spark, f"{out}/tables")
-    ld.etl_run(issue_docs(spark, root), f"{out}/issues", f"{out}/links", database)
-    return ld.run_shapes(spark, f"{out}/issues", f"{out}/links", database)
+    exported = run_extract_job(issue_docs(spark, root), f"{out}/issues", f"{out}/links")["table_shapes"]
+    ld.load_exports(spark, f"{out}/issues", f"{out}/links", database)
+    return exported.unionByName(ld.loaded_shapes(spark, database)).withColumnRenamed("name", "frame")
 
 
 def loaded_issue_lookup(spark: SparkSession, root: str, lookups=ISSUE_LOOKUPS) -> DataFrame:
@@ -76,6 +78,13 @@ def loaded_issue_lookup(spark: SparkSession, root: str, lookups=ISSUE_LOOKUPS) -
     return look_up(spark.table(cat.qualified(database, cat.ISSUES_TABLE)), lookups)
 
 
+def loaded_links_by_type(spark: SparkSession, root: str, link_type: str = "is blocked by") -> DataFrame:
+    """Loaded links of one type, with project, type and status of the issues at both ends."""
+    database, _ = _loaded(spark, root, "links-by-type")
+    issues, links = (spark.table(cat.qualified(database, t)) for t in (cat.ISSUES_TABLE, cat.LINKS_TABLE))
+    return links_of_type(store_by_key(issues, links, database), link_type)
+
+
 def loaded_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each loaded table, read back after the load."""
     return _loaded(spark, root, "load")[1]["loaded_row_counts"]
@@ -274,3 +283,12 @@ UNION ALL SELECT 'links_loaded', count(*)::BIGINT, 4::BIGINT FROM ({ex.SELECTED_
 
 LOADED_ISSUE_LOOKUP_SQL = "\nUNION ALL\n".join(
     f"SELECT '{column}' AS looked_up, * FROM ({LOAD_JOB_SQL}) WHERE {column} = '{value}'" for column, value in ISSUE_LOOKUPS)
+
+LOADED_LINKS_BY_TYPE_SQL = f"""
+WITH issues AS ({LOADED_ISSUES_SQL}), links AS ({LOADED_LINKS_SQL})
+SELECT DISTINCT l.from_key, l.to_key, l.direction,
+  f.key IS NOT NULL AS from_loaded, f.project AS from_project, f.type AS from_type, f.status AS from_status,
+  t.key IS NOT NULL AS to_loaded, t.project AS to_project, t.type AS to_type, t.status AS to_status
+FROM links l LEFT JOIN issues f ON f.key = l.from_key LEFT JOIN issues t ON t.key = l.to_key
+WHERE l.link_type = 'is blocked by'
+"""

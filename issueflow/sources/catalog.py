@@ -117,6 +117,16 @@ def replace_table(df: DataFrame, table: str, database: str | None = None,
     _writer(df, layout).format("parquet").mode("overwrite").saveAsTable(qualified(database, table))
 
 
+def replace_bucketed(df: DataFrame, table: str, database: str, buckets: int, by: tuple[str, ...],
+                     sort: tuple[str, ...]) -> None:
+    """Replace ``table`` with ``df`` in buckets of the columns ``by``, one file each, sorted by ``sort``.
+
+    Tables with equal buckets are joined on these columns without a shuffle.
+    """
+    df.repartition(buckets, *by).write.format("parquet").mode("overwrite").bucketBy(buckets, *by).sortBy(
+        *sort).saveAsTable(qualified(database, table))
+
+
 def switch_table(df: DataFrame, table: str, database: str, location: str) -> None:
     """Write ``df`` to the new folder ``location``, then let ``table`` read from there.
 

@@ -12,7 +12,8 @@ written as many part files and read in parallel one file per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # A NUL character never appears as a whole field of an export, so it is used as
 # the reader's null marker; empty text then stays empty text. Null markers of
@@ -44,13 +45,16 @@ READ_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str) -> None:
+def export_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as a CSV dataset with a header, replacing what was at ``path``.
 
     Numbers are written with Spark's text form (3.0 for a double). NULL is
-    written as an unquoted empty field and empty text as ``""``.
+    written as an unquoted empty field and empty text as ``""``. Returns the
+    number of rows, counted while they are written.
     """
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    return written.get["rows"]
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ CASES = [
     ("replace_table", lq.REPLACE_TABLE_SQL),
     ("bulk_load", lq.BULK_LOAD_SQL),
     ("lookup_layout", lq.LOOKUP_LAYOUT_SQL),
+    ("loaded_links_by_type", lq.LOADED_LINKS_BY_TYPE_SQL),
 ]
 
 
