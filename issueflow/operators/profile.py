@@ -6,7 +6,7 @@ are computed where the data lies and only per-group totals cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issueflow.functions.fields import DEFAULT_LINK_TYPE, LINKS_PATH, key_or_empty, link_count
@@ -37,27 +37,27 @@ PROFILED_PATHS = (
 )
 
 
-def field_presence(docs: DataFrame, paths=PROFILED_PATHS) -> DataFrame:
+def _state(path: str, is_text: bool) -> Column:
+    """0 where the path (or a parent) is NULL, 1 where it is empty, else 2."""
+    value = F.col(path)
+    empty = value == F.lit("") if is_text else F.array_size(value) == 0 if path == LINKS_PATH else F.lit(False)
+    return F.when(value.isNull(), 0).when(empty, 1).otherwise(2).cast("tinyint")
+
+
+def field_presence(docs: DataFrame, paths=PROFILED_PATHS, id_col: str = "doc_id") -> DataFrame:
     """Per path: documents, documents where it (or a parent) is NULL, and empty values.
 
-    Empty means '' for text and [] for the link array. One aggregation over
-    the documents computes every counter; the single result row is then
-    turned into one row per path.
+    Empty means '' for text and [] for the link array. Copies of a document
+    count once; only a byte for each path is kept of a document to find them.
+    The single row of totals is then turned into one row per path.
     """
-    aggs = [F.count(F.lit(1)).alias("total")]
-    for i, (path, is_text) in enumerate(paths):
-        c = F.col(path)
-        if is_text:
-            empty = F.count_if(c == F.lit(""))
-        elif path == LINKS_PATH:
-            empty = F.count_if(F.array_size(c) == 0)
-        else:
-            empty = F.lit(0)
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), empty.cast("bigint").alias(f"e{i}")]
-    totals = docs.agg(*aggs)
+    states = docs.select(F.col(id_col).alias("_id"), *[_state(*p).alias(f"s{i}") for i, p in enumerate(paths)])
+    totals = states.dropDuplicates(["_id"]).agg(F.count(F.lit(1)).alias("total"), *[
+        F.count_if(F.col(f"s{i}") == state).alias(f"{name}{i}")
+        for i in range(len(paths)) for state, name in enumerate(("nulls", "empty"))])
     rows = F.array(*[
         F.struct(F.lit(path).alias("field"), F.col("total"),
-                 F.col(f"n{i}").cast("bigint").alias("nulls"), F.col(f"e{i}").alias("empty"))
+                 F.col(f"nulls{i}").alias("nulls"), F.col(f"empty{i}").alias("empty"))
         for i, (path, _) in enumerate(paths)
     ])
     return totals.select(F.inline(rows))

@@ -32,10 +32,6 @@ def _edges(spark: SparkSession, root: str) -> DataFrame:
     return fl.distinct_edges(issue_docs(spark, root))
 
 
-def _documents(spark: SparkSession, root: str) -> DataFrame:
-    return sel.dedupe_documents(issue_docs(spark, root))
-
-
 def _document_keys(spark: SparkSession, root: str) -> DataFrame:
     return issue_docs(spark, root).where(F.col("key").isNotNull()).select("key").distinct()
 
@@ -82,7 +78,7 @@ def link_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_collection_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys found in more than one collection."""
-    return pf.keys_in_several_collections(_documents(spark, root))
+    return pf.keys_in_several_collections(issue_docs(spark, root))
 
 
 def two_hop_links(spark: SparkSession, root: str) -> DataFrame:
@@ -97,17 +93,17 @@ def link_type_direction_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def open_blockers(spark: SparkSession, root: str) -> DataFrame:
     """Unfinished issues that block others, with how many distinct issues they block."""
-    return pf.open_blockers(_documents(spark, root))
+    return sel.dedupe_documents(pf.open_blockers(issue_docs(spark, root)))
 
 
 def field_presence_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per document path: documents, NULLs and empty values."""
-    return pf.field_presence(_documents(spark, root))
+    return pf.field_presence(issue_docs(spark, root))
 
 
 def stale_stored_link_counts(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose stored link count differs from their link array."""
-    return pf.stale_link_counts(_documents(spark, root))
+    return sel.dedupe_documents(pf.stale_link_counts(issue_docs(spark, root)))
 
 
 def repeated_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -115,14 +111,16 @@ def repeated_documents(spark: SparkSession, root: str) -> DataFrame:
     return pf.repeated(issue_docs(spark, root))
 
 
-def _side_rows(docs: DataFrame, *cols: str) -> DataFrame:
-    """All outward and inward rows of the documents (not de-duplicated), with ``cols``."""
-    return docs.select(*cols, F.inline(link_edges(F.col(LINKS_PATH), key_or_empty())))
+def _targets(spark: SparkSession, root: str) -> DataFrame:
+    """(collection, to_key) of every outward and inward row, repeated ones included, of each document once."""
+    keys = F.transform(link_edges(F.col(LINKS_PATH), key_or_empty()), lambda e: e["to_key"])
+    documents = sel.dedupe_documents(issue_docs(spark, root).select("doc_id", "collection", keys.alias("keys")))
+    return documents.select("collection", F.explode("keys").alias("to_key")).where(lk.has_target())
 
 
 def approx_distinct_targets(spark: SparkSession, root: str) -> DataFrame:
     """Per collection: exact link rows and an estimate of distinct targets (HyperLogLog++)."""
-    rows = _side_rows(_documents(spark, root), "collection").where(lk.has_target())
+    rows = _targets(spark, root)
     per = rows.groupBy("collection").agg(
         F.count(F.lit(1)).alias("link_rows"),
         F.approx_count_distinct("to_key", rsd=DISTINCT_RSD).cast("double").alias("distinct_targets"))
@@ -151,7 +149,7 @@ def approx_top_targets(spark: SparkSession, root: str) -> DataFrame:
     The counts are exact: a grouping with partial aggregation is as cheap as a
     sketch here, because each task first reduces its rows to one per key.
     """
-    rows = _side_rows(_documents(spark, root)).where(lk.has_target())
+    rows = _targets(spark, root)
     counts = rows.groupBy("to_key").agg(F.count(F.lit(1)).alias("estimate"))
     return counts.orderBy(F.col("estimate").desc(), F.col("to_key")).limit(TOP_TARGETS)
 
