@@ -53,8 +53,10 @@ def find_secrets(docs: DataFrame, repository: str, owner: str, doc_id: str = "do
     spans of these kinds; spans, which also has those of kind ``other``;
     n_owned and n_shared, how many of all spans hold a value seen with one owner
     and with several; and repositories, for each span in turn in how many its
-    value occurs, so that a key copied around by one owner shows. A null text counts as empty and has none; a null owner or
-    repository counts as none. Repeated rows get a row each.
+    value occurs, so that a key copied around by one owner shows. A null text
+    counts as empty and has none; a null owner or repository counts as none.
+    Repeated rows get a row each, an empty table gives none, and further columns
+    are ignored, whatever their names.
     """
     source = docs.select(F.col(doc_id).alias("_id"), F.col(repository).alias("_repository"),
                          F.col(owner).alias("_owner"), F.col(text).alias("_body"))
@@ -62,7 +64,8 @@ def find_secrets(docs: DataFrame, repository: str, owner: str, doc_id: str = "do
     found = spans.find(source, "_body", ["_id", "_repository", "_owner"], KINDS).withColumn(
         "digest", F.sha2(value, 256)).drop("value")
     owners = ownership(found.where("kind is not null"), "_repository", "_owner")
-    known = found.join(owners, "digest", "left")
+    # a text without candidates has no digest to look up; its row number deals it to a task instead
+    known = found.withColumn("digest", F.coalesce("digest", F.col("row").cast("string"))).join(owners, "digest", "left")
     kind = F.when((F.col("kind") < BASE) | (F.col("owners") <= 1), F.col("kind"))
     known = known.withColumn("kind", kind)
     names = [k.name for k in KINDS]
