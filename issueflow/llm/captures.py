@@ -22,8 +22,13 @@ from issueflow.llm.texts import stored
 
 #: Payloads shorter than this (in bytes) are stored every time.
 LEAST_SHARED = 1000
-#: Captures in one archive file at most, so that a task can hold the file.
+#: Captures and about how many bytes of them go into one archive file, so that a task can hold the file.
 FILE_CAPTURES = 10_000
+FILE_BYTES = 64 << 20
+#: A file of the longest payloads only has this many times as many bytes at most.
+UNEVEN = 8
+#: Index entries that a task merges at a time, roughly.
+RANGE_ENTRIES = 250_000
 BREAK = "\r\n"
 
 
@@ -34,13 +39,21 @@ def _holders(captures: DataFrame, capture_id: str, least: int) -> DataFrame:
         "_least < _holder").select("_digest", "_holder")
 
 
+def _captures_per_file(sizes: DataFrame) -> int:
+    """How many captures fit an archive file, from the mean and the largest of column ``_bytes``."""
+    mean, largest = sizes.agg(F.avg("_bytes"), F.max("_bytes")).first()
+    return max(1, min(FILE_CAPTURES, int(FILE_BYTES / max(mean or 0, (largest or 0) / UNEVEN, 1))))
+
+
 def write_archives(captures: DataFrame, path: str, capture_id: str = "capture_id", url: str = "url",
                    captured_at: str = "captured_at", payload: str = "payload",
                    least_shared: int = LEAST_SHARED) -> None:
     """Write every capture as a record of gzipped WARC files in the folder ``path``.
 
     A null payload counts as empty, a null URL too, a null time as the start of
-    1970. Ids have to be unique; a capture without one is not written.
+    1970. Ids have to be unique; a capture without one is not written. Files
+    hold fewer captures where payloads are long; a payload longer than a file's
+    usual size is stored whole. Further columns are ignored.
     """
     source = captures.where(F.col(capture_id).isNotNull()).select(
         F.col(capture_id).alias("_id"), F.coalesce(F.col(payload), F.lit("")).alias("_payload"),
@@ -64,7 +77,7 @@ def write_archives(captures: DataFrame, path: str, capture_id: str = "capture_id
     record = F.concat(head, http, F.when(revisit, F.lit("")).otherwise(F.col("_payload")))
     # two line breaks end a record, so Spark's text files are WARC files
     full.select(record.alias("value")).write.option("lineSep", BREAK * 2).option("compression", "gzip").option(
-        "maxRecordsPerFile", FILE_CAPTURES).text(path)
+        "maxRecordsPerFile", _captures_per_file(source)).text(path)
 
 
 def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -166,4 +179,5 @@ def merged_index(spark: SparkSession, path: str) -> DataFrame:
         yield pd.DataFrame([row for _, row in loser_tree_merge(keyed)], columns=names)
 
     entries = stored(_entries(spark, path), "capture-runs")
-    return entries.repartitionByRange("url_key", "captured_at", "capture_id").mapInPandas(merge, ENTRY)
+    ranges = max(entries.count() // RANGE_ENTRIES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return entries.repartitionByRange(ranges, "url_key", "captured_at", "capture_id").mapInPandas(merge, ENTRY)
