@@ -36,9 +36,11 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 #: In that pattern a space before another character always starts a piece. Only
 #: texts in which white space follows a space have to be split by the pattern whole.
 LOOSE_SPACE = re.compile(r" (?!\S)")
-MAX_STATES = 50_000
+MAX_STATES = 200_000
 NO_RANK = 1 << 60
-MAX_WORDS = 60_000
+#: Words of each of two generations, and pieces of them, whose ids are kept: about 100 bytes each.
+MAX_WORDS = 250_000
+MAX_PIECES = 50_000
 MAX_WORD_LENGTH = 64
 #: Tokens that a finished text is decoded by in turn.
 DECODED_AT_ONCE = 4096
@@ -98,8 +100,7 @@ class Transducer:
         self.names = {rank: str(rank) for rank in self.tokens}
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.pieces: dict[str, list[int]] = {}
-        self.older_pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -217,29 +218,34 @@ class Transducer:
         ids += state.rest()
         return ids
 
-    def encode_piece(self, piece: str) -> list[int]:
-        """Token ids of one piece. Words that differ in their punctuation alone share pieces,
-        so the pieces met lately are kept too."""
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids, as 32-bit numbers, of one piece. Words that differ in their punctuation alone share pieces."""
+        if piece[0] == " ":
+            return self.remember(piece[1:], True)
         found = self.pieces.get(piece)
         if found is None:
-            found = self.older_pieces.get(piece)
-            if found is None:
-                found = self.encode_bytes(piece.encode())
+            found = array("i", self.encode_bytes(piece.encode())).tobytes()
             if len(piece) <= MAX_WORD_LENGTH:
-                if len(self.pieces) >= MAX_WORDS:
-                    self.older_pieces, self.pieces = self.pieces, {}
+                if len(self.pieces) >= MAX_PIECES:
+                    self.pieces.clear()
                 self.pieces[piece] = found
         return found
 
     def encode_word(self, word: str) -> bytes:
-        """Ids, as 32-bit numbers, of a run of text that starts and ends with whole pieces."""
-        return array("i", [i for piece in self.find(word) for i in self.encode_piece(piece)]).tobytes()
+        """Ids of a run of text that starts and ends with whole pieces."""
+        return b"".join(map(self.encode_piece, self.find(word)))
+
+    def remember(self, word: str, whole: bool = False) -> bytes:
+        """Ids of a space and this word, which are one piece if ``whole``.
 
-    def remember(self, word: str) -> bytes:
-        """Ids of a space and this word. The words met lately are kept in two generations."""
-        found = self.older.get(word)
+        The words met lately are kept in two generations.
+        """
+        found = self.words.get(word) or self.older.get(word)
         if found is None:
-            found = self.encode_word(" " + word)
+            text = " " + word
+            pieces = [text] if whole else self.find(text)
+            found = b"".join(map(self.encode_piece, pieces)) if len(pieces) > 1 else array(
+                "i", self.encode_bytes(text.encode())).tobytes()
         if len(word) <= MAX_WORD_LENGTH:
             if len(self.words) >= MAX_WORDS:
                 self.older, self.words = self.words, {}
