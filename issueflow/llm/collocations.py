@@ -54,7 +54,8 @@ class Words:
         self.lang = np.concatenate([[0], np.repeat(lang, [len(w) + 1 for w in split])]).astype(np.int64)
         digest = xxhash.xxh3_64_intdigest
         self.hashes = np.fromiter(map(digest, self.names), np.uint64, len(self.names))
-        self.lang_hashes = np.fromiter((digest(n.encode()) for n in names), np.uint64, len(names))
+        # seeded, as the word "en" in a Spanish text is not the word "es" in an English one
+        self.lang_hashes = np.fromiter((digest(n.encode(), seed=1) for n in names), np.uint64, len(names))
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """For each place whether a word and its successor are in one piece, and a hash of both and the language."""

@@ -107,6 +107,13 @@ def test_collocations(spark, top):
     assert any(r[2] == "one phrase that never changes" for r in got) or top == 7
 
 
+def test_words_that_are_names_of_languages_count_in_their_own_language(spark):
+    rows = [("en", "es es la es, a en")] * 9 + [("es", "en en la en, a es es")] * 7 + [("es", "en"), ("en", "es")] * 5
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    got = sorted(tuple(r) for r in collocations.collocations(docs, least=5).collect())
+    assert got == plain_collocations(rows, 5, 5, 2000)
+
+
 def test_collocations_of_nothing(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
