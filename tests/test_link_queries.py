@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from issueflow.operators import links as lk
 from issueflow.operators.links import links_created_by_month
 from issueflow.plans import link_queries as lq
 from tests.conftest import assert_same_rows, duck
@@ -126,3 +128,25 @@ def test_links_created_by_month(spark, data_root):
     got = {tuple(r) for r in links_created_by_month(docs, history).collect()}
     assert got == {("2020-02", "Blocks", 1), (None, "Blocks", 1), ("2019-12", None, 1)}
     assert lq.link_churn_by_month(spark, f"{data_root}/odd").count() > 0
+
+
+def test_chains_of_a_hub_are_made_in_parts(spark):
+    n = 2 * lk.HUB_PART
+    pairs = [(f"in-{i}", "hub") for i in range(n)] + [("hub", "in-0"), ("hub", "b"), ("hub", "b"), ("b", "c"), ("hub", "hub")]
+    chains = lk.two_hops(spark.createDataFrame(pairs, "src string, dst string"))
+    plan = chains._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join")]  # chains, which far outnumber pairs, are not grouped
+    blocked = {}
+    for a, b in set(pairs):
+        blocked.setdefault(a, set()).add(b)
+    want = sorted((a, b, c) for a, ends in blocked.items() for b in ends for c in blocked.get(b, ()) if a != c)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        rows = chains.select("*", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(tuple(r)[:3] for r in rows) == want
+    assert len({r[3] for r in rows if r["via_key"] == "hub"}) > 1
