@@ -148,21 +148,19 @@ def _entries(sets: DataFrame, limit: int, percent: int) -> DataFrame:
 
     def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            entries, members, sizes = [np.zeros(0, np.uint64)], [batch["member"].iloc[:0].to_numpy()], [np.zeros(0, np.int64)]
-            for member, n, first in zip(batch["member"], batch["n"], batch["first"], strict=True):
-                h = np.asarray(first).astype(np.uint64)
+            entries, lengths = [np.zeros(0, np.uint64)], []
+            for n, first in zip(batch["n"], batch["first"], strict=True):
+                h, own = np.asarray(first).astype(np.uint64), []
                 if n <= limit:
                     a, b = np.triu_indices(len(h), 1)
-                    pairs = np.minimum(h[a], h[b]) * np.uint64(0x9E3779B97F4A7C15) + np.maximum(h[a], h[b])
-                    entries.append(mixed(pairs))
-                    members.append(np.full(len(pairs), member))
+                    own.append(mixed(np.minimum(h[a], h[b]) * np.uint64(0x9E3779B97F4A7C15) + np.maximum(h[a], h[b])))
                 if n > limit * percent / 100:
-                    single = h[:spare(int(n), percent) + 1]
-                    entries.append(single)
-                    members.append(np.full(len(single), member))
-                sizes.append(np.full(sum(map(len, members)) - sum(map(len, sizes)), n))
-            yield pd.DataFrame({"entry": np.concatenate(entries).astype(np.int64), "n": np.concatenate(sizes),
-                                "member": np.concatenate(members)})
+                    own.append(h[:spare(int(n), percent) + 1])
+                entries += own
+                lengths.append(sum(map(len, own)))
+            yield pd.DataFrame({"entry": np.concatenate(entries).astype(np.int64),
+                                "n": np.repeat(batch["n"].to_numpy(), lengths),
+                                "member": np.repeat(batch["member"].to_numpy(), lengths)})
 
     kind = dict(sets.dtypes)["member"]
     entries = sets.select("member", "n", "first").mapInPandas(enter, f"entry long, n long, member {kind}")
