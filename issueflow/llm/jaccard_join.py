@@ -14,20 +14,24 @@ length of the lists that the sets would meet. Sets close below the boundary do
 both, so no link across it is lost.
 
 Equal sets are joined first by a digest and stand for each other. Sets that
-share an entry are grouped, and the similarity of each group's members is
-computed exactly, in blocks of bounded size, without making a row for a pair.
-Similar sets are of similar size, so only sets within about one size step share
-an entry. Without that, a passage common to texts of all lengths would tie most
-of them into one group.
+share an entry are first compared by sketches, a bit or two for each element. The
+bits in which two sketches differ are never more than the elements in which the
+sets do, so no link is lost, and few others pass. What passes is grouped, and the
+similarity of each group's members is computed exactly, in blocks of bounded
+size, without making a row for a pair. Without the sketches, common passages
+would tie ever more sets into one group as the corpus grows. Similar sets are of
+similar size, so only sets within about one size step share an entry.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +55,13 @@ def spare(n: int, percent: int) -> int:
     return n - -(-n * percent // 100)
 
 
+def sketch(h: np.ndarray) -> bytes:
+    """For each of some bits, whether an odd number of the hashes falls on it; at least one bit a hash."""
+    width = max(64, 1 << (len(h) - 1).bit_length()) if len(h) else 64
+    odd = np.bincount((h & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _sets(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
     for text in texts:
         yield shingles(text or "", words)
@@ -93,26 +104,27 @@ def commonness(h: np.ndarray, filters: list[np.ndarray]) -> np.ndarray:
 
 
 def _described(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
-    """(doc_id, n, digest, first, scan): set size and digest, its first elements, list lengths."""
+    """(doc_id, n, digest, sketch, first, scan): set size, digest and sketch, its first elements, list lengths."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text, words))
     lists = np.array([0, *[least for least, _ in CLASSES], CLASSES[0][0]], float)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            n, digests, first, scan = [], [], [], []
+            n, digests, sketches, first, scan = [], [], [], [], []
             for h in _sets(batch["text"], words):
                 rank = commonness(h, common.value)
                 order = np.argsort(rank, kind="stable")[:spare(len(h), percent) + 2]
                 n.append(len(h))
                 digests.append(xxhash.xxh3_128_digest(h.tobytes()))
+                sketches.append(sketch(h))
                 first.append(h[order].astype(np.int64))
                 scan.append(float(lists[rank[order]].sum()))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": n, "digest": digests,
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": n, "digest": digests, "sketch": sketches,
                                 "first": first, "scan": scan})
 
     kind = dict(docs.dtypes)[doc_id]
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-        describe, f"doc_id {kind}, n long, digest binary, first array<long>, scan double")
+        describe, f"doc_id {kind}, n long, digest binary, sketch binary, first array<long>, scan double")
 
 
 def boundary(sets: DataFrame, percent: int) -> int:
@@ -167,19 +179,16 @@ def _entries(sets: DataFrame, limit: int, percent: int) -> DataFrame:
     return entries.select("entry", F.explode(size_steps(F.col("n"), percent)).alias("step"), "member")
 
 
-def linked(members: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the smallest member that links of at least ``percent`` lead to.
+def _walked(members: np.ndarray, size: np.ndarray, percent: int,
+            like: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each set, the smallest member that leads to it from set to set.
 
-    Walks from set to set: each one reached is compared, at once, with all sets
-    not reached yet, so sets already known to belong together are not compared.
+    Each set reached is compared, at once, with all sets of similar size not
+    reached yet, so sets already known to belong together are not compared.
+    ``like`` picks from the places it gets those that the set at a place leads to.
     """
-    order = np.argsort(members, kind="stable")
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
-    size = np.array([len(s) for s in sets])
-    start = np.concatenate(([0], np.cumsum(size)))
-    mark = np.zeros(codes.max(initial=0) + 1, bool)
-    label, left = members.copy(), np.ones(len(sets), bool)
-    for root in order:
+    label, left = members.copy(), np.ones(len(members), bool)
+    for root in np.argsort(members, kind="stable"):
         if not left[root]:
             continue
         left[root] = False
@@ -187,30 +196,86 @@ def linked(members: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndar
         while reached:
             x = reached.pop()
             rest = np.flatnonzero(left & (size * 100 >= size[x] * percent) & (size * percent <= size[x] * 100))
-            if not len(rest):
-                continue
-            own = codes[start[x]:start[x + 1]]
-            mark[own] = True
-            step = np.cumsum(size[rest]) // STEP_HASHES
-            for part in np.split(rest, np.flatnonzero(np.diff(step)) + 1):
-                lengths = size[part]
-                offsets = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-                places = np.arange(lengths.sum()) + np.repeat(start[part] - offsets, lengths)
-                common = np.add.reduceat(mark[codes[places]], offsets, dtype=np.int64)
-                hit = part[common * 100 >= (size[x] + lengths - common) * percent]
+            if len(rest):
+                hit = like(x, rest)
                 left[hit] = False
                 label[hit] = members[root]
                 reached.extend(hit)
-            mark[own] = False
     return label
 
 
+def linked(members: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the smallest member that links of at least ``percent`` lead to."""
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+    size = np.array([len(s) for s in sets])
+    start = np.concatenate(([0], np.cumsum(size)))
+    mark = np.zeros(codes.max(initial=0) + 1, bool)
+
+    def like(x: int, rest: np.ndarray) -> np.ndarray:
+        own = codes[start[x]:start[x + 1]]
+        mark[own] = True
+        step = np.cumsum(size[rest]) // STEP_HASHES
+        hits = []
+        for part in np.split(rest, np.flatnonzero(np.diff(step)) + 1):
+            lengths = size[part]
+            offsets = np.concatenate(([0], np.cumsum(lengths)[:-1]))
+            places = np.arange(lengths.sum()) + np.repeat(start[part] - offsets, lengths)
+            common = np.add.reduceat(mark[codes[places]], offsets, dtype=np.int64)
+            hits.append(part[common * 100 >= (size[x] + lengths - common) * percent])
+        mark[own] = False
+        return np.concatenate(hits)
+
+    return _walked(members, size, percent, like)
+
+
+def maybe_linked(members: np.ndarray, size: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """For each set, the smallest member that leads to it by links that the sketches do not rule out."""
+    width = min(map(len, sketches)) // 8  # a wider sketch folds to a narrower one
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width)) for s in sketches])
+
+    def like(x: int, rest: np.ndarray) -> np.ndarray:
+        hits = []
+        for part in np.split(rest, range(STEP_HASHES // width, len(rest), STEP_HASHES // width)):
+            apart = np.bitwise_count(bits[part] ^ bits[x]).sum(axis=1, dtype=np.int64)
+            hits.append(part[apart * (100 + percent) <= (size[part] + size[x]) * (100 - percent)])
+        return np.concatenate(hits)
+
+    return _walked(members, size, percent, like)
+
+
+def _candidates(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(src, dst): enough pairs to connect all sets that share an entry and may be linked by their sketches."""
+    lists = entries.groupBy("entry", "step").agg(F.array_sort(F.collect_set("member")).alias("members")).where(
+        F.size("members") > 1)
+    # similar sets share many entries, and so many lists are equal
+    lists = stored(lists.groupBy(F.xxhash64("members").alias("list"), F.size("members").alias("size")).agg(
+        F.first("members").alias("members")), "jaccard-lists")
+    sketched = lists.select("list", "size", F.explode("members").alias("member")).join(
+        sets.select("member", "n", "sketch"), "member")
+    met = sketched.groupBy("list", "size").agg(F.collect_list(F.struct("member", "n", "sketch")).alias("sets"))
+    kind = dict(sets.dtypes)["member"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("sets")
+            member, n, sketches = column.flatten().flatten()
+            members, size, sketches = member.to_numpy(False), n.to_numpy(False), sketches.to_pylist()
+            ends = np.cumsum(column.value_lengths().to_numpy(False))
+            labels = [maybe_linked(members[a:b], size[a:b], sketches[a:b], percent)
+                      for a, b in pairwise([0, *ends.tolist()])]
+            label = np.concatenate([members[:0], *labels])
+            found = label != members
+            yield pa.RecordBatch.from_arrays([pa.array(members[found], member.type), pa.array(label[found], member.type)],
+                                             names=["src", "dst"])
+
+    return met.select("sets").mapInArrow(compare, f"src {kind}, dst {kind}")
+
+
 def _verified(docs: DataFrame, groups: DataFrame, doc_id: str, text: str, words: int,
               percent: int) -> DataFrame:
     """(src, dst): enough links to connect all sets of a group that are connected by links.
 
-    ``groups`` has member, cluster and n; a member can be in several clusters. A
-    cluster with too many hashes for one task is dealt out into blocks, and every
+    ``groups`` has member, cluster and n. A cluster with too many hashes for one task is dealt out into blocks, and every
     two blocks meet in a task.
     """
     blocks = groups.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_HASHES).alias("blocks"))
@@ -248,18 +313,12 @@ def similarity_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     described = stored(_described(docs, doc_id, text, words, percent), "jaccard-sets")
     described_sets = described.where("n > 0")
     distinct = described_sets.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "n", "first", "scan")).alias("s")).select(
-        "digest", F.col("s.doc_id").alias("member"), "s.n", "s.first", "s.scan")
+        F.min(F.struct("doc_id", "n", "sketch", "first", "scan")).alias("s")).select(
+        "digest", F.col("s.doc_id").alias("member"), "s.n", "s.sketch", "s.first", "s.scan")
     distinct = stored(distinct, "jaccard-distinct-sets")
     entries = _entries(distinct, boundary(distinct, percent), percent)
-    shared = entries.groupBy("entry", "step").agg(F.min("member").alias("leader"), F.max("member").alias("last"))
-    shared = shared.where("leader < last").select("entry", "step", "leader")
-    # a set in a step is named by a hash; two of one name would only be compared for nothing
-    met = entries.join(shared, ["entry", "step"]).where("member > leader").select(
-        F.xxhash64("step", "member").alias("src"), F.xxhash64("step", "leader").alias("dst")).distinct()
-    placed = distinct.select("member", "n", F.explode(size_steps(F.col("n"), percent)).alias("step"))
-    groups = smallest_reachable(met).join(placed.withColumn("id", F.xxhash64("step", "member")), "id").select(
-        "member", F.col("root").alias("cluster"), "n")
+    groups = smallest_reachable(_candidates(entries, distinct, percent)).select(
+        F.col("id").alias("member"), F.col("root").alias("cluster")).join(distinct.select("member", "n"), "member")
     links = _verified(docs, groups, doc_id, text, words, percent)
     classes = smallest_reachable(links).select(F.col("id").alias("member"), "root")
     named = distinct.select("digest", "member").join(classes, "member", "left").select(

@@ -87,6 +87,21 @@ def test_linked_follows_chains():
     assert list(jaccard_join.linked(members, sets, 90)) == [10] * 6 + [3]
 
 
+def test_sets_that_only_share_a_passage_are_not_grouped(spark, monkeypatch):
+    seen, verified = [], jaccard_join._verified
+    monkeypatch.setattr(jaccard_join, "_verified", lambda docs, groups, *a: seen.append(
+        {r["member"] for r in groups.collect()}) or verified(docs, groups, *a))
+    passage = [f"c{i}" for i in range(40)]
+    made = [[*passage, *(f"w{i}x{j}" for j in range(60))] for i in range(30)]
+    made.append([*made[4][:-1], "changed"])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(made)], "doc_id long, text string")
+    # nothing is rare, so that every entry may come from the passage
+    monkeypatch.setattr(jaccard_join, "commonness", lambda h, filters: np.zeros(len(h), np.int8))
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.similarity_classes(docs).collect()}
+    assert got == {i: i for i in range(30)} | {30: 4}
+    assert seen == [{4, 30}]
+
+
 def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Plain merging: the adjacent pair of the lowest rank first, of equal ones the leftmost."""
     parts = [piece[i:i + 1] for i in range(len(piece))]
