@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from issueflow.operators import graph as gr
 from issueflow.plans import graph_queries as gq
 from issueflow.plans import link_queries as lq
 from tests.conftest import duck
@@ -176,3 +177,15 @@ def test_blocking_depth(spark, data_root, scale):
         want[k] = (group[k], depth(group[k]), cyclic)
     got = {r["key"]: (r["group_key"], r["depth"], r["on_cycle"]) for r in gq.blocking_depth(spark, root).collect()}
     assert got == want
+
+
+def test_components_move_numbers_instead_of_keys(spark, monkeypatch):
+    stored, cut = [], gr._cut
+    monkeypatch.setattr(gr, "_cut", lambda df: stored.append(df.dtypes) or cut(df))
+    pairs = [(f"K-{i}", f"K-{i + 1}") for i in range(1, 40)] + [("é", "z"), ("z", "z")]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    keys = sorted({k for p in pairs for k in p} | {"alone"})
+    vertices = spark.createDataFrame([(k,) for k in keys], "key string")
+    got = {r["key"]: (r["component"], r["size"]) for r in gr.connected_components(vertices, edges).collect()}
+    assert got == _components(keys, pairs)
+    assert [types for types in stored if "string" in dict(types).values()] == [[("key", "string"), ("id", "bigint")]]
