@@ -8,6 +8,10 @@ only sets in one list are compared. How many first words a set needs follows
 from its size and the similarity. Long texts have too many pairs, but also rarer
 words, and are listed by single ones.
 
+Many unlike sets still meet in one list, and their number grows faster than the
+documents. Each entry therefore carries a sketch of its whole set, 64 bits that
+tell most unlike sets apart, and only the pairs that pass are given their words.
+
 Equal word sets are compared once, whatever number of documents has them, and
 sets of up to three words can only be similar enough if they are equal.
 """
@@ -36,8 +40,18 @@ def jaccard(a: Column, b: Column) -> Column:
     return common / (F.array_size(a) + F.array_size(b) - common)
 
 
+def sketch(words: Column) -> Column:
+    """64 bits, each telling whether an odd number of the words fall on it.
+
+    Each word that only one of two sets has changes one bit, so sketches never
+    differ in more bits than the sets in words.
+    """
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(w), F.lit(64)).cast("int"))))
+
+
 def entries(sets: DataFrame, percent: int = FOUND_PERCENT) -> DataFrame:
-    """(entry, set, n): the lists that each set is in, by its rarest words.
+    """(entry, set, n, sketch): the lists that each set is in, by hashes of its rarest words.
 
     A set of n words may lack ``spare`` of a similar one, so among the first
     spare + 2 words two are common to both, and among spare + 1 words one. Sets
@@ -48,22 +62,32 @@ def entries(sets: DataFrame, percent: int = FOUND_PERCENT) -> DataFrame:
     ordered = words.join(often, "word").groupBy("set", "n").agg(
         F.array_sort(F.collect_list(F.struct("often", "word"))).alias("w"))
     spare = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int")
-    first = ordered.select("set", "n", F.slice(F.col("w.word"), F.lit(1), spare + 2).alias("first"))
+    first = ordered.select("set", "n", F.slice(F.col("w.word"), F.lit(1), spare + 2).alias("first"),
+                           sketch(F.col("w.word")).alias("sketch"))
     pairs = F.flatten(F.transform("first", lambda a, i: F.transform(
-        F.slice("first", i + 2, F.size("first")), lambda b: F.concat_ws(" ", a, b))))
-    single = F.slice("first", F.lit(1), F.size("first") - 1)
+        F.slice("first", i + 2, F.size("first")), lambda b: F.xxhash64(a, b))))
+    single = F.transform(F.slice("first", F.lit(1), F.size("first") - 1), lambda a: F.xxhash64(a))
     lists = F.concat(F.when(F.col("n") <= PAIRED_WORDS, pairs).otherwise(F.array()),
                      F.when(F.col("n") * 100 > PAIRED_WORDS * percent, single).otherwise(F.array()))
-    return first.select("set", "n", F.explode(lists).alias("entry"))
+    return first.select("set", "n", "sketch", F.explode(lists).alias("entry"))
+
+
+def candidates(sets: DataFrame, percent: int = FOUND_PERCENT, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """(a, b) for sets that meet in a list and may be similar by their sizes and sketches; a below b."""
+    listed = entries(sets.where(F.size("words") > MIN_WORDS), percent)
+    n, m = F.col("one.n"), F.col("two.n")
+    like_size = F.least(n, m) * 100 >= F.greatest(n, m) * percent
+    # so many words may be in one of two similar sets alone; the small term is for rounding
+    apart = (n + m) * (1 - min_similarity) / (1 + min_similarity) + 1e-6
+    like_words = F.bit_count(F.col("one.sketch").bitwiseXOR(F.col("two.sketch"))) <= apart
+    return listed.alias("one").join(listed.alias("two"), F.col("one.entry") == F.col("two.entry")).where(
+        (F.col("one.set") < F.col("two.set")) & like_size & like_words).select(
+        F.col("one.set").alias("a"), F.col("two.set").alias("b")).distinct()
 
 
 def similar_sets(sets: DataFrame, percent: int = FOUND_PERCENT, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(a, b, similarity) for different word sets, of distinct (set, words) rows; each pair once, a below b."""
-    listed = entries(sets.where(F.size("words") > MIN_WORDS), percent)
-    other = listed.select("entry", F.col("set").alias("b"), F.col("n").alias("m"))
-    like_size = (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
-    met = listed.withColumnRenamed("set", "a").join(other, "entry").where((F.col("a") < F.col("b")) & like_size).select(
-        "a", "b").distinct()
+    met = candidates(sets, percent, min_similarity)
     a, b = (sets.select(F.col("set").alias(c), F.col("words").alias(f"words_{c}")) for c in "ab")
     compared = met.join(a, "a").join(b, "b").select("a", "b", jaccard(F.col("words_a"), F.col("words_b")).alias("similarity"))
     return compared.where(F.col("similarity") >= min_similarity)
@@ -78,7 +102,8 @@ def similar_pairs(docs: DataFrame, text_col: str = "summary", min_words: int = M
     ``min_similarity``; those of 0.8 and more are all there.
     """
     named = docs.select("doc_id", "key", F.array_sort(word_set(F.col(text_col))).alias("words")).where(
-        F.size("words") >= min_words).withColumn("set", F.sha2(F.array_join("words", " "), 256))
+        F.size("words") >= min_words).withColumn(
+        "set", F.substring(F.unhex(F.sha2(F.array_join("words", " "), 256)), 1, 16)).checkpoint()  # read many times
     sets = named.groupBy("set").agg(F.first("words").alias("words"))
     members = named.select("set", "doc_id", "key")
     one, two = (members.select(F.col("set").alias(c), F.struct("doc_id", "key").alias(f"doc_{c}")) for c in "ab")

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from issueflow.operators import links as lk
+from issueflow.operators import similarity
 from issueflow.operators.links import links_created_by_month
 from issueflow.plans import link_queries as lq
 from tests.conftest import assert_same_rows, duck
@@ -150,3 +151,19 @@ def test_chains_of_a_hub_are_made_in_parts(spark):
             spark.conf.set(k, v)
     assert sorted(tuple(r)[:3] for r in rows) == want
     assert len({r[3] for r in rows if r["via_key"] == "hub"}) > 1
+
+
+def test_only_sets_with_similar_sketches_are_given_their_words(spark):
+    shared = ["rare", "rarer"]
+    sets = {"a": [*shared, *(f"c{i}" for i in range(8))], "b": [*shared, *(f"d{i}" for i in range(8))]}
+    sets["c"] = [*sets["a"][:9], "other"]
+    # makes the words after the first two common ones
+    sets |= {f"more{n}": [f"{side}{i}" for i in range(8)] + [f"own{n}-{i}" for i in range(8)]
+             for n, side in enumerate("ccccdddd")}
+    frame = spark.createDataFrame(list(sets.items()), "set string, words array<string>")
+    lists = {r["set"]: set(r["entries"]) for r in similarity.entries(frame).groupBy("set").agg(
+        F.collect_set("entry").alias("entries")).collect()}
+    assert lists["a"] & lists["b"] and lists["a"] & lists["c"]
+    met = {(r["a"], r["b"]) for r in similarity.candidates(frame).collect()}
+    assert ("a", "c") in met
+    assert ("a", "b") not in met
