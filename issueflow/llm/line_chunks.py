@@ -6,8 +6,9 @@ taken apart in the same way wherever it stands, whatever is before it. Each line
 is hashed once, and a hash of ``LENGTH`` line hashes rolls over the text. Where it
 is the smallest of three neighbours is a boundary, and a run of ``LENGTH`` lines
 starts there. So what is before a passage does not shift its boundaries, and the
-runs overlap and cover it nearly to its ends. The document with the smallest id
-keeps a run, all others lose it. A text that an earlier document has as a whole
+runs overlap and cover it nearly to its ends. Runs of equal hash are candidates,
+and only those that are equal byte for byte count as repeated. The document with the
+smallest id keeps a run, all others lose it. A text that an earlier document has as a whole
 is cut as a whole.
 """
 
@@ -45,7 +46,7 @@ def _rolled(start: Column) -> Column:
 
 
 def _runs(docs: DataFrame) -> DataFrame:
-    """(_id, start, h1, h2): the runs from each boundary on, and the text as a whole, with two hashes of 64 bits."""
+    """(_id, start, hash): the runs from each boundary on, and the text as a whole."""
     split = _groups(docs.where("_id is not null and trim(_text) != ''"))
     last = F.size("_hashes") - LENGTH  # not of the groups, which then need not be kept any longer
     starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
@@ -55,21 +56,54 @@ def _runs(docs: DataFrame) -> DataFrame:
         """The run from start i on, if its hash is the smallest of any three neighbours; the text's ends have none."""
         below = [F.coalesce(h <= F.get("_rolled", i + k), F.lit(True)) for k in (-2, -1, 1, 2)]
         smallest = (below[1] & (below[0] | below[2])) | (below[2] & below[3])
-        second = F.xxhash64(F.lit(LENGTH), F.slice("_hashes", i + 1, F.lit(LENGTH)))
-        return F.when(smallest, F.struct(i.alias("start"), h.alias("h1"), second.alias("h2")))
+        return F.when(smallest, F.struct(i.alias("start"), h.alias("hash")))
 
-    whole = F.struct(F.lit(WHOLE).alias("start"), F.xxhash64("_text").alias("h1"), F.xxhash64(F.lit(WHOLE), "_text").alias("h2"))
+    whole = F.struct(F.lit(WHOLE).alias("start"), F.xxhash64("_text").alias("hash"))
     runs = F.concat(F.array(whole), F.array_compact(F.transform("_rolled", run)))
     return rolled.select("_id", F.explode(runs).alias("r")).select("_id", "r.*")
 
 
+def _own(column: str) -> Column:
+    """Those of the listed runs that this row's text has: rows that share an id may differ in their texts."""
+    return F.filter(column, lambda c: c["hash"] == F.when(c["start"] == WHOLE, F.xxhash64("_text")).otherwise(_rolled(c["start"])))
+
+
+def _listed(runs: DataFrame, name: str) -> DataFrame:
+    """(_id, name): the runs (start, hash) of each document, in the order of the text."""
+    return runs.groupBy("_id").agg(F.array_sort(F.collect_set(F.struct("start", "hash"))).alias(name))
+
+
+def _passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """(_id, start, hash, passage): the runs with their groups, or the whole text, as they stand in ``docs``."""
+    split = _groups(docs.join(_listed(runs, "_runs"), "_id"))
+
+    def passage(c: Column) -> Column:
+        groups = F.transform(F.slice("_groups", c["start"] + 1, F.lit(LENGTH)), lambda g: F.rtrim(g))
+        return F.struct(c["start"].alias("start"), c["hash"].alias("hash"),
+                        F.when(c["start"] == WHOLE, F.array("_text")).otherwise(groups).alias("passage"))
+
+    return split.select("_id", F.explode(F.transform(_own("_runs"), passage)).alias("r")).select("_id", "r.*")
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(_id, _cut): for each document, the runs (start, h1) that one with a smaller id has too."""
+    """(_id, _cut): for each document, the runs (start, hash) that one with a smaller id has too.
+
+    Hashes only choose what is compared. Texts are read again for the runs
+    whose hash two documents share, and these are compared by their bytes.
+    """
     runs = stored(_runs(docs), "runs")  # read twice, and dearer to find than to store
-    grouped = runs.groupBy("h1", "h2").agg(F.min("_id").alias("_owner"), F.max("_id").alias("_last"))
-    repeated = stored(grouped.where("_owner < _last").drop("_last"), "repeated-runs")
-    return stored(runs.join(repeated, ["h1", "h2"]).where("_id > _owner").groupBy("_id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "h1"))).alias("_cut")), "runs-to-cut")
+    shared = runs.groupBy("hash").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last")).where("_first < _last")
+    candidates = stored(runs.join(shared, "hash", "left_semi"), "runs-to-compare")
+    compared = stored(_passages(docs, candidates).groupBy("hash").agg(
+        F.min("_id").alias("_owner"), (F.min("passage") == F.max("passage")).alias("_equal")), "compared-hashes")
+    columns = ["_id", "start", "hash"]
+    repeated = candidates.join(compared.where("_equal"), "hash").where("_id > _owner").select(columns)
+    mixed = compared.where("not _equal").select("hash")
+    if mixed.limit(1).count():  # different passages have one hash, so each looks for its own equals
+        passages = _passages(docs, candidates.join(mixed, "hash", "left_semi"))
+        owners = passages.groupBy("hash", "passage").agg(F.min("_id").alias("_owner"))
+        repeated = repeated.unionByName(passages.join(owners, ["hash", "passage"]).where("_id > _owner").select(columns))
+    return stored(_listed(repeated, "_cut"), "runs-to-cut")
 
 
 def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -84,9 +118,7 @@ def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     joined = named.join(repeated_runs(named.select("_id", "_text")), "_id", "left")
     # only texts with something to cut are taken apart again
     touched = _groups(joined.withColumn("_text", F.when(F.col("_cut").isNotNull(), F.col("_text"))))
-    # rows that share an id may differ in their texts
-    own = F.filter("_cut", lambda c: c["h1"] == F.when(c["start"] == WHOLE, F.xxhash64("_text")).otherwise(_rolled(c["start"])))
-    touched = touched.withColumn("_starts", F.explode(F.array(F.transform(own, lambda c: c["start"]))))
+    touched = touched.withColumn("_starts", F.explode(F.array(F.transform(_own("_cut"), lambda c: c["start"]))))
     count = F.size("_starts")
 
     def kept(i: Column) -> Column:

@@ -255,6 +255,15 @@ def test_repeated_passage_without_marks_goes(spark, texts):
     assert len(cut[2]["text"].split()) < 15
 
 
+def test_passages_of_equal_hash_are_compared_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(line_chunks.F, "xxhash64", lambda *columns: F.lit(7).cast("long"))
+    first, second, third = (" ".join(f"{name}{i} of" for i in range(20)) for name in ("word", "term", "name"))  # made up
+    rows = [(1, first), (2, second), (3, f"{third} {second}"), (4, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"].strip() for r in line_chunks.remove_repeated_runs(docs).collect()}
+    assert got == {1: first, 2: second, 3: third, 4: ""}
+
+
 def test_exact_copies_go_whole(spark, texts):
     rows = [(1, texts[4]), (2, texts[4]), (3, "Short, but whole."), (4, "Short, but whole."), (5, ""), (6, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
