@@ -189,3 +189,16 @@ def test_components_move_numbers_instead_of_keys(spark, monkeypatch):
     got = {r["key"]: (r["component"], r["size"]) for r in gr.connected_components(vertices, edges).collect()}
     assert got == _components(keys, pairs)
     assert [types for types in stored if "string" in dict(types).values()] == [[("key", "string"), ("id", "bigint")]]
+
+
+def test_groups_are_searched_from_their_hubs(spark, monkeypatch):
+    stored, cut = [], gr._cut
+    monkeypatch.setattr(gr, "_cut", lambda df: stored.append(df.columns) or cut(df))
+    path = [(f"K-{i:02}", f"K-{i + 1:02}") for i in range(16)] + [("K-08", "Z-1"), ("K-08", "Z-2")]
+    pairs = path + [(b, a) for a, b in path] + [("K-16", "end")]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    keys = sorted({k for p in pairs for k in p})
+    groups = gr.strongly_connected(spark.createDataFrame([(k,) for k in keys], "key string"), edges)
+    assert {r["key"]: (r["group"], r["size"]) for r in groups.collect()} == {
+        k: ("end", 1) if k == "end" else ("K-00", 19) for k in keys}
+    assert len(stored) < 25
