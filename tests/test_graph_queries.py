@@ -191,6 +191,19 @@ def test_components_move_numbers_instead_of_keys(spark, monkeypatch):
     assert [types for types in stored if "string" in dict(types).values()] == [[("key", "string"), ("id", "bigint")]]
 
 
+def test_what_a_hub_passes_on_is_not_listed_behind_it(spark, monkeypatch):
+    folders, new_dir = {}, gr.new_run_dir
+    monkeypatch.setattr(gr, "new_run_dir", lambda s, purpose: folders.setdefault(purpose, new_dir(s, purpose)))
+    pairs = [(f"up-{i}", "hub") for i in range(90)] + [("hub", "back"), ("back", "hub"), ("alone", "down-3")] + [
+        ("hub", f"down-{i}") for i in range(90)] + [("down-1", "down-2")]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    vertices = spark.createDataFrame([(k,) for k in sorted({k for p in pairs for k in p})], "key string")
+    got = {r["key"]: r["ancestors"] for r in gr.ancestor_counts(gr.strongly_connected(vertices, edges), edges).collect()}
+    reach = _reach(pairs)
+    assert got == {k: sum(k in seen and k != x for x, seen in reach.items()) for p in pairs for k in p}
+    assert spark.read.parquet(folders["reached-by"]).count() < 10
+
+
 def test_groups_are_searched_from_their_hubs(spark, monkeypatch):
     stored, cut = [], gr._cut
     monkeypatch.setattr(gr, "_cut", lambda df: stored.append(df.columns) or cut(df))
