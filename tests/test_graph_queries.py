@@ -215,3 +215,13 @@ def test_groups_are_searched_from_their_hubs(spark, monkeypatch):
     assert {r["key"]: (r["group"], r["size"]) for r in groups.collect()} == {
         k: ("end", 1) if k == "end" else ("K-00", 19) for k in keys}
     assert len(stored) < 25
+
+
+def test_ranks_move_numbers_instead_of_keys(spark, monkeypatch):
+    stored, cut = [], gr._cut
+    monkeypatch.setattr(gr, "_cut", lambda df: stored.append(df.dtypes) or cut(df))
+    edges = spark.createDataFrame([("a", "b")], "src string, dst string")
+    vertices = spark.createDataFrame([("a",), ("b",)], "key string")
+    got = {r["key"]: r["rank"] for r in gr.page_rank(vertices, edges, tolerance=1e-6).collect()}
+    assert got == pytest.approx({"a": 0.5 / 1.425, "b": 0.925 / 1.425}, abs=1e-6)
+    assert [types for types in stored if "string" in dict(types).values()] == [[("key", "string"), ("id", "bigint")]]
